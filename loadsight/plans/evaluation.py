@@ -171,7 +171,7 @@ def evaluate_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _evaluated(_t(spark, tables_dir))
 
 
-EVALUATION_ROWS_SQL = f"""
+EVALUATION_ROWS_WIDE_SQL = f"""
 SELECT forecast_id, area_id, Date, Hr_End, Predicted_Load_MW, Actual_Load_MW,
   Predicted_Load_MW - Actual_Load_MW AS error_mw, abs(Predicted_Load_MW - Actual_Load_MW) AS abs_error_mw,
   CASE WHEN Actual_Load_MW <> 0 THEN 100.0 * abs(Predicted_Load_MW - Actual_Load_MW) / abs(Actual_Load_MW) END
@@ -181,6 +181,11 @@ WHERE Actual_Load_MW IS NOT NULL
   AND forecast_id IN (SELECT forecast_id FROM ({EVALUATE_FORECASTS_SQL}) WHERE status = 'ready')
 """
 
+EVALUATION_ROWS_SQL = f"""
+SELECT forecast_id, area_id, Date, Hr_End, Predicted_Load_MW, Actual_Load_MW, error_mw, abs_error_mw, ape_percent
+FROM ({EVALUATION_ROWS_WIDE_SQL})
+"""
+
 
 def evaluation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per matched hour of every ready forecast: predicted, actual and the errors."""
