@@ -18,7 +18,7 @@ def hour_ending_digits(text: Column) -> Column:
     is, it falls out of range later). Null when no digit is left.
     """
     digits = F.regexp_replace(text.cast("string"), r"[^0-9]", "")
-    return F.when(digits == "", F.lit(None).cast("int")).otherwise(digits.try_cast("int"))
+    return F.nullif(digits, F.lit("")).try_cast("int")
 
 
 def parse_time_text(text: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsight.functions.calendar import cyclic, holiday_rows
-from loadsight.operators.ordering import exact_quantiles
 
 # Base temperature (°F) for cooling and heating degree hours.
 DEGREE_HOUR_BASE_F = 65.0
@@ -84,16 +83,20 @@ def feature_matrix(calendar_rows: DataFrame) -> DataFrame:
 def robust_scaler_fit(train_features: DataFrame) -> DataFrame:
     """Per area and feature: q25, median, q75 (exact, interpolated) and scale = IQR (0 -> 1).
 
-    ``train_features`` has area_id and the twelve feature columns. Quantiles
-    come from a distributed ranking, never from one task holding an area.
+    ``train_features`` has area_id and the twelve feature columns. The exact
+    ``percentile`` aggregate combines value counts map-side; its state per
+    (area, feature) is bounded by the number of distinct feature values, which
+    the sensors' precision (0.1 °F) and the calendar fix, not by row count.
     """
-    long = train_features.select("area_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in FEATURES])).alias("f"))
-    long = long.select("area_id", "f.feature", "f.x")
-    q = exact_quantiles(long, ["area_id", "feature"], "x", {"q25": 0.25, "median": 0.5, "q75": 0.75})
-    iqr = F.col("q75") - F.col("q25")
-    return q.select("area_id", "feature", "q25", "median", "q75",
-                    F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))
+    qs = [0.25, 0.5, 0.75]
+    agg = train_features.groupBy("area_id").agg(
+        *[F.percentile(F.col(c).cast("double"), qs).alias(c) for c in FEATURES])
+    long = agg.select("area_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("q")) for c in FEATURES])).alias("f"))
+    q25, median, q75 = (F.col("f.q")[i] for i in range(3))
+    iqr = q75 - q25
+    return long.select("area_id", F.col("f.feature").alias("feature"), q25.alias("q25"), median.alias("median"),
+                       q75.alias("q75"), F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))
 
 
 def scaler_arrays(scaler: DataFrame) -> DataFrame:

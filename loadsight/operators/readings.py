@@ -157,14 +157,17 @@ def load_distributions(clean: DataFrame, bins: int = 50) -> DataFrame:
 def latest_hourly_values(clean: DataFrame) -> DataFrame:
     """One load per (area, Date, Hr_End): mean over the rows with that hour's latest loaded_at.
 
-    Exact repeats and same-time fall-back rows average. Runs as two
-    aggregations on the fine-grained hour key (no window over an area).
+    Exact repeats and same-time fall-back rows average. Two hash aggregations
+    on the fine-grained hour key, both combined map-side: sums per delivery
+    time, then the latest delivery per hour (region rides along as a key; it
+    is fixed per area). Buffers are fixed-width, so no sort-based aggregation.
     """
-    key = ["area_id", "Date", "Hr_End"]
-    latest = clean.groupBy(*key).agg(F.max("loaded_at").alias("_latest"))
-    return (clean.join(latest, key)
-            .where(F.col("loaded_at") == F.col("_latest"))
-            .groupBy(*key).agg(F.first("region").alias("region"), F.avg("System_Load").alias("load_mw")))
+    key = ["area_id", "region", "Date", "Hr_End"]
+    per_delivery = clean.groupBy(*key, "loaded_at").agg(
+        F.sum("System_Load").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    latest = per_delivery.groupBy(*key).agg(
+        F.max_by("_sum", "loaded_at").alias("_sum"), F.max_by("_n", "loaded_at").alias("_n"))
+    return latest.select("area_id", "Date", "Hr_End", "region", (F.col("_sum") / F.col("_n")).alias("load_mw"))
 
 
 def region_hourly_load(hourly: DataFrame) -> DataFrame:
