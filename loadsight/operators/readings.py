@@ -157,17 +157,18 @@ def load_distributions(clean: DataFrame, bins: int = 50) -> DataFrame:
 def latest_hourly_values(clean: DataFrame) -> DataFrame:
     """One load per (area, Date, Hr_End): mean over the rows with that hour's latest loaded_at.
 
-    Exact repeats and same-time fall-back rows average. Two hash aggregations
-    on the fine-grained hour key, both combined map-side: sums per delivery
-    time, then the latest delivery per hour (region rides along as a key; it
-    is fixed per area). Buffers are fixed-width, so no sort-based aggregation.
+    Exact repeats and same-time fall-back rows average; the region is that of
+    the kept rows (the greatest, should they disagree). Sums per delivery are
+    combined map-side first, so the later steps see one row per delivery of an
+    hour, never an area's whole history.
     """
-    key = ["area_id", "region", "Date", "Hr_End"]
-    per_delivery = clean.groupBy(*key, "loaded_at").agg(
+    key = ["area_id", "Date", "Hr_End"]
+    per_delivery = clean.groupBy(*key, "loaded_at", "region").agg(
         F.sum("System_Load").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    latest = per_delivery.groupBy(*key).agg(
-        F.max_by("_sum", "loaded_at").alias("_sum"), F.max_by("_n", "loaded_at").alias("_n"))
-    return latest.select("area_id", "Date", "Hr_End", "region", (F.col("_sum") / F.col("_n")).alias("load_mw"))
+    latest = per_delivery.groupBy(*key).agg(F.max("loaded_at").alias("loaded_at"))
+    kept = per_delivery.join(latest, [*key, "loaded_at"])
+    out = kept.groupBy(*key).agg(F.max("region").alias("region"), (F.sum("_sum") / F.sum("_n")).alias("load_mw"))
+    return out.select(*key, "region", "load_mw")
 
 
 def region_hourly_load(hourly: DataFrame) -> DataFrame:

@@ -171,7 +171,7 @@ def load_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 LATEST_HOURLY_SQL = f"""
 WITH c AS ({CLEAN_SQL_FRAGMENT}),
 m AS (SELECT area_id, Date, Hr_End, max(loaded_at) AS latest FROM c GROUP BY ALL)
-SELECT c.area_id, c.Date, c.Hr_End, any_value(c.region) AS region, avg(c.System_Load) AS load_mw
+SELECT c.area_id, c.Date, c.Hr_End, max(c.region) AS region, avg(c.System_Load) AS load_mw
 FROM c JOIN m ON c.area_id = m.area_id AND c.Date = m.Date AND c.Hr_End = m.Hr_End AND c.loaded_at = m.latest
 GROUP BY c.area_id, c.Date, c.Hr_End
 """
