@@ -301,12 +301,17 @@ def slo_attainment(facts: DataFrame, samples: DataFrame, targets: dict[str, floa
                        (100.0 * (F.col("actual_percent") - target) / (100.0 - target)).alias("budget_left_percent"))
 
 
-def validate_prediction_requests(log: DataFrame) -> DataFrame:
-    """Validate prediction request bodies; first failing reason, parsed fields where readable."""
-    rows = log.where(F.col("body").isNotNull()).dropDuplicates(["event_id"])
+def judge_prediction_bodies(rows: DataFrame) -> DataFrame:
+    """Add accepted, reason and the parsed request fields to rows with a JSON ``body``.
+
+    Reason, first that applies: bad_json, missing_field (any of Date, Hr_End,
+    Dry_Bulb, Dew_Point absent or null), bad_hour (not an integer in 1..24),
+    bad_date (not a real year-month-day date with '-'; one- or two-digit
+    month and day allowed). Parsed fields are null when absent or unreadable.
+    """
     body = F.col("body")
     field = {k: F.get_json_object(body, f"$.{k}") for k in ["Date", "Hr_End", "Dry_Bulb", "Dew_Point"]}
-    is_object = F.json_object_keys(body).isNotNull()
+    is_object = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
     hour_text = field["Hr_End"]
     hour = F.when(hour_text.rlike(r"^-?\d+$"), hour_text.try_cast("int"))
     date_text = field["Date"]
@@ -314,13 +319,19 @@ def validate_prediction_requests(log: DataFrame) -> DataFrame:
     missing = F.lit(False)
     for c in field.values():
         missing = missing | c.isNull()
-    reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
+    reason = (F.when(~is_object, F.lit("bad_json"))
               .when(missing, F.lit("missing_field"))
               .when(hour.isNull() | ~hour.between(1, 24), F.lit("bad_hour"))
               .when(date.isNull(), F.lit("bad_date")))
-    parsed_ok = F.coalesce(is_object, F.lit(False))
     return rows.select(
-        "event_id", reason.isNull().alias("accepted"), reason.alias("reason"),
-        F.when(parsed_ok, date).alias("Date"), F.when(parsed_ok, hour).alias("Hr_End"),
-        F.when(parsed_ok, field["Dry_Bulb"].try_cast("double")).alias("Dry_Bulb"),
-        F.when(parsed_ok, field["Dew_Point"].try_cast("double")).alias("Dew_Point"))
+        "*", reason.isNull().alias("accepted"), reason.alias("reason"),
+        F.when(is_object, date).alias("Date"), F.when(is_object, hour).alias("Hr_End"),
+        F.when(is_object, field["Dry_Bulb"].try_cast("double")).alias("Dry_Bulb"),
+        F.when(is_object, field["Dew_Point"].try_cast("double")).alias("Dew_Point"))
+
+
+def validate_prediction_requests(log: DataFrame) -> DataFrame:
+    """Validate prediction request bodies (one per distinct event_id); first failing reason, parsed fields."""
+    rows = log.where(F.col("body").isNotNull()).dropDuplicates(["event_id"]).select("event_id", "body")
+    return judge_prediction_bodies(rows).select("event_id", "accepted", "reason", "Date", "Hr_End", "Dry_Bulb",
+                                                "Dew_Point")

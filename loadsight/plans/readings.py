@@ -7,11 +7,14 @@ tables (registered as views under their names); the tests compare both.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.operators import drift, features, readings, splits
-from loadsight.session import use_utc
+from loadsight.session import use_utc, work_root
+from loadsight.sources import landing
 from loadsight.sources.tables import read_table
 
 
@@ -335,3 +338,25 @@ def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic per area and feature: last 30 days against training rows."""
     ref, cur = drift.reference_and_current(_split(spark, tables_dir))
     return drift.ks(ref, cur)
+
+
+# ---------------------------------------------------------------- landing
+
+INGEST_LOAD_HISTORY_SQL = """
+SELECT source_file, min(area_id) AS area_id, CAST(year(min(Date)) AS INTEGER) AS year, count(*) AS rows,
+  sum(CAST(Date IS NULL AS BIGINT) + CAST(Hr_End IS NULL AS BIGINT) + CAST(Dry_Bulb IS NULL AS BIGINT)
+      + CAST(Dew_Point IS NULL AS BIGINT) + CAST(System_Load IS NULL AS BIGINT)) AS null_cells,
+  'landed' AS status
+FROM load_readings GROUP BY source_file
+"""
+
+
+def ingest_load_history(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Land the raw yearly files (allowed columns, by year) once each; per-file counts and status.
+
+    Without ``landing_dir`` the landing area is a folder per table folder in
+    the shared work folder, so a second run over the same files reports them
+    all as skipped.
+    """
+    target = landing_dir or f"{work_root(spark)}/landing/{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return landing.ingest_load_history(_raw(spark, tables_dir), target)

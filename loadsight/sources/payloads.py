@@ -46,32 +46,44 @@ def actual_load_rejects(payloads: DataFrame) -> DataFrame:
             .select("payload_id", "area_id", "load_date", F.lit("broken_structure").alias("reason")))
 
 
-def parse_actual_load(payloads: DataFrame, areas: DataFrame) -> DataFrame:
-    """Hourly actual load per (area_id, Date, Hr_End) from actual-load payloads.
+def actual_entries(payloads: DataFrame, areas: DataFrame) -> DataFrame:
+    """Every kept actual-load entry with its position: the area's own location, non-null load.
 
-    Keeps entries of the area's own location with a load; Date and Hr_End come
-    from the wall clock as written in BeginDate (never converted by the
-    offset). When several entries share a key the last one wins: latest
-    fetched_at, then later payload, then later entry in the payload (the
-    fall-back hour 01 keeps its second entry). Empty lists give no rows.
+    Date and Hr_End come from the wall clock as written in BeginDate (never
+    converted by the offset). Carries fetched_at, payload_id and pos for the
+    last-wins rule. Empty lists give no rows.
     """
     entries = _actual_entries(payloads).where(F.col("_entries").isNotNull())
     located = entries.join(areas.select("area_id", "location_name"), "area_id")
     flat = located.select("payload_id", "area_id", "fetched_at", "location_name",
                           F.posexplode("_entries").alias("pos", "e"))
     kept = flat.where((F.col("e.Location.`$`") == F.col("location_name")) & F.col("e.Load").isNotNull())
-    keyed = kept.select(
+    return kept.select(
         "area_id",
         F.to_date(F.substring("e.BeginDate", 1, 10)).alias("Date"),
         (F.substring("e.BeginDate", 12, 2).try_cast("int") + 1).alias("Hr_End"),
         F.col("e.Load").alias("Actual_Load_MW"), F.col("e.BeginDate").alias("BeginDate"),
-        F.struct("fetched_at", "payload_id", "pos").alias("_order"))
-    latest = keyed.groupBy("area_id", "Date", "Hr_End").agg(
-        F.max_by(F.struct("Actual_Load_MW", "BeginDate"), F.col("_order")).alias("_v"))
+        "fetched_at", "payload_id", F.col("pos").cast("int").alias("pos"))
+
+
+def last_entry_wins(entries: DataFrame) -> DataFrame:
+    """One actual per (area_id, Date, Hr_End): latest fetched_at, then later payload, then later entry."""
+    latest = entries.groupBy("area_id", "Date", "Hr_End").agg(
+        F.max_by(F.struct("Actual_Load_MW", "BeginDate"), F.struct("fetched_at", "payload_id", "pos")).alias("_v"))
     return latest.select("area_id", "Date", "Hr_End", F.col("_v.Actual_Load_MW").alias("Actual_Load_MW"),
                          F.col("_v.BeginDate").alias("BeginDate"))
 
 
+def parse_actual_load(payloads: DataFrame, areas: DataFrame) -> DataFrame:
+    """Hourly actual load per (area_id, Date, Hr_End) from actual-load payloads.
+
+    Keeps entries of the area's own location with a load; when several share
+    a key the last one wins (latest fetch; the fall-back hour 01 keeps its
+    second entry). See ``actual_entries`` and ``last_entry_wins``.
+    """
+    return last_entry_wins(actual_entries(payloads, areas))
+
+
 def _weather_parsed(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("_b", F.from_json("body", WEATHER_BODY))
 
