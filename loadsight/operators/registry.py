@@ -104,10 +104,10 @@ def alias_state(events: DataFrame, as_of: dt.datetime | None = None) -> DataFram
             .groupBy("model_name", "alias").agg(F.max_by(F.struct("event_id", "version", "ts"), "event_id").alias("s"))
             .select("model_name", "alias", "s.event_id", "s.version", F.col("s.ts").alias("set_at")))
     removes = ev.where(F.col("action") == "remove_alias").select(
-        "model_name", "alias", F.col("version").alias("_rv"), F.col("event_id").alias("_re"))
-    cleared = sets.join(removes, (sets.model_name == removes.model_name) & (sets.alias == removes.alias)
-                        & (sets.version == removes._rv) & (removes._re > sets.event_id), "left_semi")
-    live = sets.join(cleared.select("model_name", "alias"), ["model_name", "alias"], "left_anti")
+        "model_name", "alias", "version", F.col("event_id").alias("_removed_at"))
+    cleared = (sets.join(removes, ["model_name", "alias", "version"])
+               .where(F.col("_removed_at") > F.col("event_id")).select("model_name", "alias").distinct())
+    live = sets.join(cleared, ["model_name", "alias"], "left_anti")
     runs = model_versions(ev).select("model_name", "version", "run_id")
     return (live.join(runs, ["model_name", "version"], "left")
             .select("model_name", "alias", "version",
