@@ -45,7 +45,8 @@ def landed_rows(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     data, manifest = _read(spark, f"{landing_dir}/data"), _read(spark, f"{landing_dir}/manifest")
     if data is None or manifest is None:
         return None
-    return data.join(manifest.select("source_file", "write_id"), ["source_file", "write_id"], "left_semi")
+    visible = data.join(manifest.select("source_file", "write_id"), ["source_file", "write_id"], "left_semi")
+    return visible.select(*ALLOWED_COLUMNS, "area_id", "region", "source_file", "year")
 
 
 def ingest_load_history(raw: DataFrame, landing_dir: str) -> DataFrame:
