@@ -68,7 +68,8 @@ def ks(ref: DataFrame, cur: DataFrame) -> DataFrame:
               .where(F.col("x").isNotNull())
               .groupBy(*keys, "x").agg(F.sum("r").alias("r"), F.sum("c").alias("c")))
     cum = running_totals(values, keys, ["x"], {"cr": F.col("r"), "cc": F.col("c")})
-    totals = values.groupBy(*keys).agg(F.sum("r").alias("n_ref"), F.sum("c").alias("n_cur"))
+    # The last running sums of a group are its totals; no second pass over the input.
+    totals = cum.groupBy(*keys).agg(F.max("cr").alias("n_ref"), F.max("cc").alias("n_cur"))
     gaps = cum.join(totals, keys).select(
         *keys, "n_ref", "n_cur", F.abs(F.col("cr") / F.col("n_ref") - F.col("cc") / F.col("n_cur")).alias("gap"))
     return (gaps.groupBy(*keys).agg(F.first("n_ref").cast("long").alias("n_ref"),

@@ -60,7 +60,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value_col).alias("_x")).where(F.col("_x").isNotNull())
     ranked = running_totals(vals, group_cols, ["_x"], {"_i": F.lit(1)})
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    # The last ordinal of a group is its size; no second pass over the input.
+    counts = ranked.groupBy(*group_cols).agg(F.max("_i").alias("n"))
     wanted = counts.select(
         *group_cols, "n",
         F.explode(F.array(*[F.struct(F.lit(name).alias("q_name"), F.lit(float(q)).alias("q"))

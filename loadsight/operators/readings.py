@@ -7,7 +7,7 @@ revisions and both fall-back hours stay); jobs that need one value per hour use
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadsight.functions.hours import hour_ending_digits
@@ -158,15 +158,18 @@ def latest_hourly_values(clean: DataFrame) -> DataFrame:
     """One load per (area, Date, Hr_End): mean over the rows with that hour's latest loaded_at.
 
     Exact repeats and same-time fall-back rows average; the region is that of
-    the kept rows (the greatest, should they disagree). Sums per delivery are
-    combined map-side first, so the later steps see one row per delivery of an
-    hour, never an area's whole history.
+    the kept rows (the greatest, should they disagree). The rows are shuffled
+    once on the hour key; the per-delivery sums, the per-hour latest delivery
+    (a window over one hour's deliveries) and the final average all reuse that
+    partitioning, so the readings are scanned once and shuffled once.
     """
     key = ["area_id", "Date", "Hr_End"]
-    per_delivery = clean.groupBy(*key, "loaded_at", "region").agg(
+    by_hour = clean.repartition(*key)
+    per_delivery = by_hour.groupBy(*key, "loaded_at", "region").agg(
         F.sum("System_Load").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    latest = per_delivery.groupBy(*key).agg(F.max("loaded_at").alias("loaded_at"))
-    kept = per_delivery.join(latest, [*key, "loaded_at"])
+    hour = Window.partitionBy(*key)
+    kept = per_delivery.withColumn("_latest", F.max("loaded_at").over(hour)).where(
+        F.col("loaded_at") == F.col("_latest"))
     out = kept.groupBy(*key).agg(F.max("region").alias("region"), (F.sum("_sum") / F.sum("_n")).alias("load_mw"))
     return out.select(*key, "region", "load_mw")
 
