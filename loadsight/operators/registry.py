@@ -30,13 +30,14 @@ def portfolio_order(model_name: Column) -> Column:
 
 def run_table(metrics: DataFrame) -> DataFrame:
     """One row per run_id with its attributes and each metric's latest logged value (null stays null)."""
+    # A run's attributes are fixed; should repeated rows disagree, the smallest value is kept.
     latest = metrics.groupBy("run_id", "metric").agg(
         F.max_by("value", "logged_at").alias("value"),
-        F.first("session_id").alias("session_id"), F.first("area_id").alias("area_id"),
-        F.first("model_name").alias("model_name"), F.first("tuned").alias("tuned"))
+        F.min("session_id").alias("session_id"), F.min("area_id").alias("area_id"),
+        F.min("model_name").alias("model_name"), F.min("tuned").alias("tuned"))
     return latest.groupBy("run_id").agg(
-        F.first("session_id").alias("session_id"), F.first("area_id").alias("area_id"),
-        F.first("model_name").alias("model_name"), F.first("tuned").alias("tuned"),
+        F.min("session_id").alias("session_id"), F.min("area_id").alias("area_id"),
+        F.min("model_name").alias("model_name"), F.min("tuned").alias("tuned"),
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in RUN_METRICS])
 
 

@@ -21,11 +21,11 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 RUNS_SQL = """
-WITH l AS (SELECT run_id, metric, arg_max([value], logged_at)[1] AS value, any_value(session_id) AS session_id,
-             any_value(area_id) AS area_id, any_value(model_name) AS model_name, any_value(tuned) AS tuned
+WITH l AS (SELECT run_id, metric, arg_max([value], logged_at)[1] AS value, min(session_id) AS session_id,
+             min(area_id) AS area_id, min(model_name) AS model_name, bool_and(tuned) AS tuned
            FROM run_metrics GROUP BY run_id, metric)
-SELECT run_id, any_value(session_id) AS session_id, any_value(area_id) AS area_id,
-  any_value(model_name) AS model_name, any_value(tuned) AS tuned,
+SELECT run_id, min(session_id) AS session_id, min(area_id) AS area_id,
+  min(model_name) AS model_name, bool_and(tuned) AS tuned,
   max(value) FILTER (WHERE metric = 'train_r2') AS train_r2, max(value) FILTER (WHERE metric = 'val_r2') AS val_r2,
   max(value) FILTER (WHERE metric = 'val_mape') AS val_mape, max(value) FILTER (WHERE metric = 'val_rmse') AS val_rmse,
   max(value) FILTER (WHERE metric = 'val_mae') AS val_mae, max(value) FILTER (WHERE metric = 'cv_mape') AS cv_mape
