@@ -20,6 +20,9 @@ FEELS_LIKE = (-42.379, 2.04901523, 10.14333127, -0.22475541)
 # The twelve model features, in model order.
 FEATURES = ["Dry_Bulb", "Dew_Point", "Is_Weekend", "Is_Holiday", "Hour_Sin", "Hour_Cos",
             "Month_Sin", "Month_Cos", "CDH", "HDH", "Temp_Squared", "Feels_Like"]
+# The notebook variant keeps Month, DayOfWeek and Hour as features too (15 columns).
+FULL_FEATURES = ["Dry_Bulb", "Dew_Point", "Month", "DayOfWeek", "Is_Weekend", "Hour", "Is_Holiday", "Hour_Sin",
+                 "Hour_Cos", "Month_Sin", "Month_Cos", "CDH", "HDH", "Temp_Squared", "Feels_Like"]
 CALENDAR_COLUMNS = ["Month", "DayOfWeek", "Is_Weekend", "Hour", "Is_Holiday",
                     "Hour_Sin", "Hour_Cos", "Month_Sin", "Month_Cos"]
 
@@ -68,9 +71,10 @@ def add_feature_columns(calendar_rows: DataFrame) -> DataFrame:
     return out
 
 
-def feature_array(prefix: str = "") -> Column:
-    """The twelve features in model order as array<double>."""
-    return F.array(*[F.col(prefix + c).cast("double") for c in FEATURES])
+def feature_array(prefix: str = "", variant: str = "model") -> Column:
+    """The features in model order as array<double>: twelve, or fifteen for ``variant="full"``."""
+    names = FULL_FEATURES if variant == "full" else FEATURES
+    return F.array(*[F.col(prefix + c).cast("double") for c in names])
 
 
 def feature_matrix(calendar_rows: DataFrame) -> DataFrame:

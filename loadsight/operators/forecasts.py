@@ -173,3 +173,23 @@ def artifact_check(runs: DataFrame, hourly: DataFrame) -> DataFrame:
         "forecast_id", has_run.alias("has_run"), rows.alias("hourly_rows"),
         F.when(has_run & (rows > 0), F.lit("ok")).when(has_run, F.lit("missing_artifact"))
         .otherwise(F.lit("orphan_hourly")).alias("state"))
+
+
+def hourly_profile(hourly: DataFrame) -> DataFrame:
+    """Per forecast hour: load and weather, ordered by forecast and hour ending (the forecast page table)."""
+    return hourly.select("forecast_id", "Hr_End", "Predicted_Load_MW", "Dry_Bulb", "Dew_Point").orderBy(
+        "forecast_id", "Hr_End")
+
+
+# Columns shown for a stored run, with their display names.
+RUN_DISPLAY = {"forecast_id": "Forecast", "area_id": "Area", "origin_date": "Origin", "target_date": "Target",
+               "generated_at": "Generated", "model_version": "Model version", "model_alias": "Alias",
+               "peak_load_mw": "Peak MW", "peak_hour": "Peak hour", "minimum_load_mw": "Minimum MW",
+               "average_load_mw": "Average MW", "daily_energy_mwh": "Energy MWh", "load_factor": "Load factor",
+               "tracking_run_id": "Tracking run"}
+
+
+def run_projection(summary: DataFrame) -> DataFrame:
+    """The display columns of stored runs, absent ones as nulls, renamed for display."""
+    cols = [F.col(c) if c in summary.columns else F.lit(None).cast("string") for c in RUN_DISPLAY]
+    return summary.select(*[c.alias(name) for c, name in zip(cols, RUN_DISPLAY.values())])

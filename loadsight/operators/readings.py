@@ -21,6 +21,16 @@ LOAD_MAX_MW = 35000.0
 CLEAN_COLUMNS = ["area_id", "region", *ALLOWED_COLUMNS]
 
 
+def purge_leakage(raw: DataFrame, keys: tuple[str, ...] = ("area_id", "region")) -> tuple[DataFrame, int]:
+    """Keep the key columns and the allow-listed columns that exist, in allow-list order.
+
+    Returns the projected frame and how many columns were dropped (any other
+    column could leak information the model must not see).
+    """
+    keep = [c for c in keys if c in raw.columns] + [c for c in ALLOWED_COLUMNS if c in raw.columns]
+    return raw.select(*keep), len(raw.columns) - len(keep)
+
+
 def _checked_hour(raw_hour: Column) -> Column:
     parsed = hour_ending_digits(raw_hour)
     return F.when(parsed.isNull(),

@@ -136,3 +136,9 @@ def registry_status(events: DataFrame) -> DataFrame:
         F.max(F.when(F.col("alias") == "challenger", F.col("version"))).alias("challenger_version"))
     return versions.join(aliases, "model_name", "left").select(
         "model_name", "versions", "latest_version", "champion_version", "challenger_version")
+
+
+def log_run(runs: DataFrame, id_cols: list[str], metric_cols: list[str]) -> DataFrame:
+    """Wide run records to the tidy run log (one row per run and metric); null metrics are skipped."""
+    long = runs.unpivot(id_cols, metric_cols, "metric", "value")
+    return long.where(F.col("value").isNotNull()).withColumn("logged_at", F.current_timestamp())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadsight.operators import evaluation, forecasts
 from loadsight.session import use_utc
-from loadsight.sources import payloads
+from loadsight.sources import evaluation_store, payloads
 from loadsight.sources.tables import Tables
 
 
@@ -167,10 +167,18 @@ FROM s JOIN forecast_runs r USING (forecast_id)
 
 
 def evaluate_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and MAE, RMSE, MAPE, bias per stored forecast (batch or backfill evaluation)."""
+    """Status and MAE, RMSE, MAPE, bias per stored forecast (batch or backfill evaluation).
+
+    ``record_evaluations`` appends the ready ones to the evaluations table.
+    """
     return _evaluated(_t(spark, tables_dir))
 
 
+def record_evaluations(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """Evaluate and append ready forecasts not yet in the evaluations table; returns the appended rows."""
+    return evaluation_store.append_evaluations(_evaluated(_t(spark, tables_dir)), store_dir)
+
+
 EVALUATION_ROWS_WIDE_SQL = f"""
 SELECT forecast_id, area_id, Date, Hr_End, Predicted_Load_MW, Actual_Load_MW,
   Predicted_Load_MW - Actual_Load_MW AS error_mw, abs(Predicted_Load_MW - Actual_Load_MW) AS abs_error_mw,

@@ -24,6 +24,30 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def evolve_schema(df: DataFrame, wanted: DataFrame | list[tuple[str, str]]) -> DataFrame:
+    """Add the columns a newer schema has and ``df`` lacks, as typed nulls (old rows stay as they are)."""
+    pairs = [(f.name, f.dataType.simpleString()) for f in wanted.schema.fields] \
+        if isinstance(wanted, DataFrame) else wanted
+    out = df
+    for name, dtype in pairs:
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(None).cast(dtype))
+    return out
+
+
+def link_tracking(runs: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Set tracking_run_id on the runs named in ``links`` (forecast_id, tracking_run_id).
+
+    Returns (runs with the links applied, links whose forecast_id has no run);
+    the second frame must be empty for the links to be valid.
+    """
+    latest = links.groupBy("forecast_id").agg(F.max("tracking_run_id").alias("_link"))
+    applied = (runs.join(latest, "forecast_id", "left")
+               .withColumn("tracking_run_id", F.coalesce("_link", "tracking_run_id")).drop("_link"))
+    unknown = links.join(runs.select("forecast_id"), "forecast_id", "left_anti")
+    return applied.select(*runs.columns), unknown
+
+
 def read_runs(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """The stored run summaries (None before the first write)."""
     return _read(spark, f"{store_dir}/runs")

@@ -18,10 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.operators.readings import ALLOWED_COLUMNS
+from loadsight.sources.tables import SCHEMAS
 
 REQUIRED_COLUMNS = ALLOWED_COLUMNS
 
 
+def read_years(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read yearly load files (in year order) with the declared schema as one table (a UNION ALL)."""
+    return spark.read.schema(SCHEMAS["load_readings"]).parquet(*sorted(paths))
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

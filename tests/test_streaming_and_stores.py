@@ -101,3 +101,28 @@ def test_clean_rows_keep_repeats(spark):
     assert clean.columns == ["area_id", "region", "Date", "Hr_End", "Dry_Bulb", "Dew_Point", "System_Load"]
     assert dt.date(2000, 1, 1) < clean.agg(F.min("Date")).first()[0]
     assert set(SCHEMAS) >= {"load_readings"}
+
+
+def test_evaluations_table_appends_ready_once(spark, tmp_path):
+    from loadsight.sources import evaluation_store
+    d = tables_dir("sf0.01")
+    store = str(tmp_path / "evals")
+    first = evaluation.record_evaluations(spark, d, store).count()
+    second = evaluation.record_evaluations(spark, d, store).count()
+    stored = evaluation_store.read_evaluations(spark, store)
+    ready = evaluation.evaluate_forecasts(spark, d).where(F.col("status") == "ready").count()
+    assert (first, second, stored.count()) == (ready, 0, ready)
+    assert stored.select("forecast_id").distinct().count() == ready
+
+
+def test_link_tracking_and_projection(spark):
+    from loadsight.operators import forecasts as ops
+    runs = read_table(spark, tables_dir("sf0.001"), "forecast_runs")
+    some = runs.select("forecast_id").limit(1)
+    links = some.withColumn("tracking_run_id", F.lit("t-1")).unionByName(
+        spark.createDataFrame([("no-such-run", "t-2")], "forecast_id string, tracking_run_id string"))
+    applied, unknown = forecast_store.link_tracking(runs, links)
+    assert [r["forecast_id"] for r in unknown.collect()] == ["no-such-run"]
+    assert applied.where(F.col("tracking_run_id") == "t-1").count() == 1
+    shown = ops.run_projection(applied)
+    assert shown.columns[0] == "Forecast" and shown.count() == runs.count()
