@@ -67,11 +67,17 @@ def evaluation_rows(runs: DataFrame, hourly: DataFrame, actuals: DataFrame, extr
 
     ``extra`` carries further hourly columns (e.g. Dry_Bulb, model_version).
     """
-    ready = evaluate(runs, hourly, actuals).where(F.col("status") == "ready").select("forecast_id")
-    m = matched_hours(runs, hourly, actuals).join(ready, "forecast_id", "left_semi")
+    m = matched_hours(runs, hourly, actuals)
     p, a = F.col("Predicted_Load_MW"), F.col("Actual_Load_MW")
+    # Readiness from a window over each forecast's own rows (about 24): the
+    # payloads are parsed once and no second join is needed.
+    forecast = Window.partitionBy("forecast_id")
+    flagged = (m.withColumn("_rows", F.count(F.lit(1)).over(forecast))
+               .withColumn("_matched", F.count(a).over(forecast))
+               .withColumn("_invalid", F.max(not_finite(p)).over(forecast)))
+    ready = flagged.where(~F.col("_invalid") & (F.col("_matched") == F.col("_rows")) & a.isNotNull())
     err = p - a
-    return m.where(a.isNotNull()).select(
+    return ready.select(
         "forecast_id", "area_id", "Date", "Hr_End", p, a, err.alias("error_mw"),
         F.abs(err).alias("abs_error_mw"),
         F.when(a != 0, 100.0 * F.abs(err) / F.abs(a)).alias("ape_percent"), *extra)
