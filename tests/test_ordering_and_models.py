@@ -86,7 +86,7 @@ def test_elastic_net_is_optimal(spark):
 def test_sufficient_statistics_match_direct_sums(spark):
     rows = [(1, [1.0, 2.0], 3.0), (1, [0.5, -1.0], 1.0), (2, [2.0, 2.0], 5.0)]
     df = spark.createDataFrame(rows, "area_id long, x array<double>, y double").repartition(3)
-    got = {(r["area_id"], r["k"]): r["v"] for r in models.sufficient_stats(df, "x", "y", 2).collect()}
+    got = {r["area_id"]: r["stats"] for r in models.sufficient_stats(df, "x", "y", 2).collect()}
     # n, sum x (2), sum y, x1x1, x1x2, x2x2, x1y, x2y for area 1
-    want = [2, 1.5, 1.0, 4.0, 1.25, 1.5, 5.0, 3.5, 5.0]
-    assert [got[(1, k)] for k in range(9)] == want
+    assert got[1] == [2, 1.5, 1.0, 4.0, 1.25, 1.5, 5.0, 3.5, 5.0]
+    assert got[2] == [1, 2.0, 2.0, 5.0, 4.0, 4.0, 4.0, 10.0, 10.0]
