@@ -13,6 +13,7 @@ lineage to every forecast row.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,5 +115,6 @@ def day_ahead_forecast_batch(spark: SparkSession, tables_dir: str, store_dir: st
     """Forecast every plannable (area, origin) at once, store new forecasts, return their run summaries."""
     hourly, runs = build_forecasts(spark, tables_dir, today)
     summary = forecasts.run_summary(runs, hourly)
-    store = store_dir or f"{work_root(spark)}/forecast_store"
+    folder_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = store_dir or f"{work_root(spark)}/forecast_store/{folder_key}"
     return forecast_store.store_forecasts(hourly, summary, store)
