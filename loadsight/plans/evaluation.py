@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.operators import evaluation, forecasts
+from loadsight.plans import forecasts as forecast_jobs
 from loadsight.session import use_utc
 from loadsight.sources import evaluation_store, payloads
 from loadsight.sources.tables import Tables
@@ -321,6 +322,19 @@ def within_band_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.within_band_share(_rows(_t(spark, tables_dir)))
 
 
+CURRENT_ACCURACY_SQL = f"""
+WITH e AS ({EVALUATE_FORECASTS_SQL}),
+p AS (SELECT r.forecast_id, r.generated_at_ts FROM ({forecast_jobs.PARSED_RUNS_SQL}) r),
+b AS (SELECT e.area_id,
+        arg_min(e.forecast_id, (p.generated_at_ts IS NULL, coalesce(-epoch_us(p.generated_at_ts), 0), e.forecast_id))
+          AS forecast_id
+      FROM e JOIN p USING (forecast_id) WHERE e.status = 'ready' GROUP BY e.area_id)
+SELECT a.area_id, b.forecast_id IS NOT NULL AS has_evaluation, b.forecast_id, e.target_date, e.matched_hours,
+  e.mae_mw, e.rmse_mw, e.mape_percent
+FROM areas a LEFT JOIN b USING (area_id) LEFT JOIN e ON e.forecast_id = b.forecast_id
+"""
+
+
 def current_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area, the metrics of its newest ready forecast and whether any evaluation exists."""
     t = _t(spark, tables_dir)
@@ -342,6 +356,19 @@ def area_accuracy_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.area_accuracy_ranking(_evaluated(t), t.areas)
 
 
+FORECAST_PEAK_ERROR_SQL = f"""
+WITH s AS ({forecast_jobs.FORECAST_RUN_SUMMARY_SQL}),
+r AS ({EVALUATION_ROWS_SQL}),
+a AS (SELECT forecast_id, max(Actual_Load_MW) AS actual_peak_mw,
+        arg_max(Hr_End, (Actual_Load_MW, -Hr_End)) AS actual_peak_hour, sum(Actual_Load_MW) AS actual_energy
+      FROM r GROUP BY forecast_id)
+SELECT s.forecast_id, s.peak_load_mw, a.actual_peak_mw, s.peak_load_mw - a.actual_peak_mw AS peak_error_mw,
+  CAST(s.peak_hour - a.actual_peak_hour AS INTEGER) AS peak_hour_miss,
+  s.daily_energy_mwh - a.actual_energy AS energy_error_mwh
+FROM s JOIN a USING (forecast_id)
+"""
+
+
 def forecast_peak_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted vs actual peak, peak-hour miss and energy error per ready forecast."""
     t = _t(spark, tables_dir)
@@ -364,6 +391,25 @@ def model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.model_version_comparison(_rows(t), t.forecast_runs)
 
 
+SEGMENTED_PERFORMANCE_SQL = f"""
+WITH r AS ({EVALUATION_ROWS_WIDE_SQL}),
+s AS (
+  SELECT 'hour' AS segment_type, CAST(Hr_End AS VARCHAR) AS segment_value, * FROM r
+  UNION ALL SELECT 'day_type', CASE WHEN isodow(Date) >= 6 THEN 'weekend' ELSE 'weekday' END, * FROM r
+  UNION ALL SELECT 'season', CASE WHEN month(Date) IN (12, 1, 2) THEN 'winter' WHEN month(Date) IN (3, 4, 5)
+    THEN 'spring' WHEN month(Date) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END, * FROM r
+  UNION ALL SELECT 'temperature', CASE WHEN Dry_Bulb IS NULL THEN 'unknown' WHEN Dry_Bulb < 32 THEN 'freezing'
+    WHEN Dry_Bulb < 50 THEN 'cold' WHEN Dry_Bulb < 65 THEN 'mild' WHEN Dry_Bulb < 80 THEN 'warm' ELSE 'hot' END, *
+    FROM r
+  UNION ALL SELECT 'load', CASE WHEN Actual_Load_MW < 10000 THEN 'low' WHEN Actual_Load_MW < 15000 THEN 'medium'
+    WHEN Actual_Load_MW < 20000 THEN 'high' ELSE 'peak' END, * FROM r
+  UNION ALL SELECT 'model_version', model_version, * FROM r)
+SELECT segment_type, segment_value, count(*) AS n, avg(abs_error_mw) AS mae_mw, sqrt(avg(error_mw ^ 2)) AS rmse_mw,
+  avg(error_mw) AS bias_mw, avg(ape_percent) AS mape_percent
+FROM s GROUP BY segment_type, segment_value
+"""
+
+
 def segmented_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy by hour, day type, season, temperature band, load band and model version."""
     return evaluation.segmented_performance(_rows(_t(spark, tables_dir), ("Dry_Bulb", "model_version")))
