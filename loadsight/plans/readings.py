@@ -219,6 +219,56 @@ def lag48_load_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- calendar and features
 
+HOLIDAYS_OF_YEARS_SQL = """
+fixed(name, m, d, since) AS (VALUES ('New Year''s Day', 1, 1, 0),
+  ('Juneteenth National Independence Day', 6, 19, 2021), ('Independence Day', 7, 4, 0), ('Veterans Day', 11, 11, 0),
+  ('Christmas Day', 12, 25, 0)),
+fx AS (SELECT make_date(year, m, d) AS day, name, year FROM y, fixed WHERE year >= since),
+obs AS (SELECT CASE WHEN isodow(day) = 6 THEN day - 1 ELSE day + 1 END AS day, name || ' (observed)' AS name, year
+        FROM fx WHERE isodow(day) IN (6, 7)),
+wk(name, m, wd, nth) AS (VALUES ('Martin Luther King Jr. Day', 1, 0, 3), ('Washington''s Birthday', 2, 0, 3),
+  ('Memorial Day', 5, 0, -1), ('Labor Day', 9, 0, 1), ('Columbus Day', 10, 0, 2), ('Thanksgiving', 11, 3, 4)),
+wkd AS (SELECT CASE WHEN nth > 0
+          THEN make_date(year, m, 1) + CAST((wd - (isodow(make_date(year, m, 1)) - 1) + 7) % 7 + 7 * (nth - 1) AS INT)
+          ELSE last_day(make_date(year, m, 1)) - CAST(((isodow(last_day(make_date(year, m, 1))) - 1) - wd + 7) % 7 AS INT)
+        END AS day, name, year FROM y, wk),
+holidays AS (SELECT CAST(day AS DATE) AS holiday_date, name, CAST(year AS INTEGER) AS year
+             FROM (SELECT * FROM fx UNION ALL SELECT * FROM obs UNION ALL SELECT * FROM wkd))
+"""
+
+HOLIDAY_CALENDAR_SQL = f"""
+WITH y AS (SELECT DISTINCT CAST(year(Date) AS INTEGER) AS year FROM ({CLEAN_SQL_FRAGMENT})),
+{HOLIDAYS_OF_YEARS_SQL}
+SELECT holiday_date, name, year FROM holidays
+"""
+
+CALENDAR_ROWS_SQL = f"""
+WITH c AS ({CLEAN_SQL_FRAGMENT}),
+y AS (SELECT DISTINCT CAST(year(Date) AS INTEGER) AS year FROM c),
+{HOLIDAYS_OF_YEARS_SQL},
+hd AS (SELECT DISTINCT holiday_date FROM holidays)
+SELECT c.*, CAST(month(c.Date) AS INTEGER) AS Month, CAST(isodow(c.Date) - 1 AS INTEGER) AS DayOfWeek,
+  CAST(isodow(c.Date) - 1 >= 5 AS INTEGER) AS Is_Weekend, c.Hr_End AS Hour,
+  CAST(hd.holiday_date IS NOT NULL AS INTEGER) AS Is_Holiday,
+  sin(2 * pi() * c.Hr_End / 24) AS Hour_Sin, cos(2 * pi() * c.Hr_End / 24) AS Hour_Cos,
+  sin(2 * pi() * month(c.Date) / 12) AS Month_Sin, cos(2 * pi() * month(c.Date) / 12) AS Month_Cos
+FROM c LEFT JOIN hd ON hd.holiday_date = c.Date
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT area_id, Date, Hr_End, System_Load, Dry_Bulb, Dew_Point, Month, DayOfWeek, Is_Weekend, Hour, Is_Holiday,
+  Hour_Sin, Hour_Cos, Month_Sin, Month_Cos FROM ({CALENDAR_ROWS_SQL})
+"""
+
+FEATURE_LIST_SQL = """[Dry_Bulb, Dew_Point, CAST(Is_Weekend AS DOUBLE), CAST(Is_Holiday AS DOUBLE), Hour_Sin, Hour_Cos,
+  Month_Sin, Month_Cos, greatest(0.0, Dry_Bulb - 65), greatest(0.0, 65 - Dry_Bulb), Dry_Bulb * Dry_Bulb,
+  -42.379 + 2.04901523 * Dry_Bulb + 10.14333127 * Dew_Point - 0.22475541 * Dry_Bulb * Dew_Point]"""
+
+FEATURE_MATRIX_SQL = f"""
+SELECT area_id, Date, Hr_End, {FEATURE_LIST_SQL} AS features, System_Load AS label FROM ({CALENDAR_ROWS_SQL})
+"""
+
+
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Federal holidays with observed days for every year in the clean readings."""
     return features.holiday_calendar(_clean(spark, tables_dir, extra=()))
@@ -299,6 +349,34 @@ def baseline_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.stddev_pop("System_Load").alias("std_load")))
 
 
+SPLIT_CALENDAR_SQL = f"""
+WITH k AS ({CALENDAR_ROWS_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY area_id
+        ORDER BY Date, Hr_End, loaded_at, System_Load, Dry_Bulb, Dew_Point) AS ordinal,
+        count(*) OVER (PARTITION BY area_id) AS n FROM k),
+s AS (SELECT *, CAST(ceil(0.2::DOUBLE * n) AS BIGINT) AS n_test FROM o),
+t AS (SELECT *, CAST(ceil(0.2::DOUBLE * (n - n_test)) AS BIGINT) AS n_val FROM s)
+SELECT *, CASE WHEN ordinal > n - n_test THEN 'test' WHEN ordinal > n - n_test - n_val THEN 'val' ELSE 'train' END
+  AS split
+FROM t WHERE n - n_test - n_val > 0
+"""
+
+HOUR_OF_WEEK_BASELINE_SQL = f"""
+SELECT area_id, DayOfWeek, Hr_End, Is_Holiday, avg(System_Load) AS mean_load, count(*) AS rows
+FROM ({SPLIT_CALENDAR_SQL}) WHERE split = 'train' GROUP BY ALL
+"""
+
+ROBUST_SCALER_FIT_SQL = f"""
+WITH f AS (SELECT area_id, {FEATURE_LIST_SQL} AS x FROM ({SPLIT_CALENDAR_SQL}) WHERE split = 'train'),
+names(i, feature) AS (VALUES (1, 'Dry_Bulb'), (2, 'Dew_Point'), (3, 'Is_Weekend'), (4, 'Is_Holiday'),
+  (5, 'Hour_Sin'), (6, 'Hour_Cos'), (7, 'Month_Sin'), (8, 'Month_Cos'), (9, 'CDH'), (10, 'HDH'),
+  (11, 'Temp_Squared'), (12, 'Feels_Like')),
+q AS (SELECT area_id, feature, quantile_cont(x[i], 0.25) AS q25, quantile_cont(x[i], 0.5) AS median,
+        quantile_cont(x[i], 0.75) AS q75 FROM f, names GROUP BY area_id, feature)
+SELECT area_id, feature, q25, median, q75, CASE WHEN q75 - q25 = 0 THEN 1.0 ELSE q75 - q25 END AS scale FROM q
+"""
+
+
 def hour_of_week_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deterministic baseline predictor: mean train load per area, weekday, hour ending and holiday flag."""
     rows = features.add_calendar_features(_split(spark, tables_dir).where(F.col("split") == "train"),
