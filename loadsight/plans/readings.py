@@ -406,6 +406,47 @@ def polynomial_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- drift
 
+DRIFT_VALUES_SQL = f"""
+WITH s AS ({CHRONOLOGICAL_SPLIT_SQL.replace("SELECT area_id, ordinal, Date, Hr_End, System_Load,",
+                                             "SELECT area_id, ordinal, Date, Hr_End, System_Load, Dry_Bulb, Dew_Point,")}),
+l AS (SELECT *, max(Date) OVER (PARTITION BY area_id) AS last_date FROM s),
+u AS (UNPIVOT (SELECT area_id, split, Date, last_date, Dry_Bulb, Dew_Point, System_Load FROM l)
+      ON Dry_Bulb, Dew_Point, System_Load INTO NAME feature VALUE x)
+SELECT area_id, feature, x, split = 'train' AS is_ref, Date > last_date - INTERVAL 30 DAY AS is_cur FROM u
+"""
+
+DRIFT_PSI_SQL = f"""
+WITH v AS ({DRIFT_VALUES_SQL}),
+e AS (SELECT area_id, feature, quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
+      FROM v WHERE is_ref GROUP BY ALL),
+b AS (SELECT v.area_id, v.feature, 1 + len(list_filter(e.edges, lambda t: t < v.x)) AS bin, is_ref, is_cur
+      FROM v JOIN e USING (area_id, feature)),
+n AS (SELECT area_id, feature, count(*) FILTER (WHERE is_ref) AS nr, count(*) FILTER (WHERE is_cur) AS nc
+      FROM b GROUP BY ALL),
+g AS (SELECT area_id, feature, bin FROM n, range(1, 11) r(bin)),
+c AS (SELECT area_id, feature, bin, count(*) FILTER (WHERE is_ref) AS r, count(*) FILTER (WHERE is_cur) AS c
+      FROM b GROUP BY ALL),
+sh AS (SELECT g.area_id, g.feature, coalesce(c.r, 0) / n.nr AS rb0, coalesce(c.c, 0) / n.nc AS cb0
+       FROM g JOIN n USING (area_id, feature) LEFT JOIN c USING (area_id, feature, bin)),
+sh2 AS (SELECT area_id, feature, CASE WHEN rb0 = 0 THEN 0.0001 ELSE rb0 END AS rb,
+          CASE WHEN cb0 = 0 THEN 0.0001 ELSE cb0 END AS cb FROM sh)
+SELECT area_id, feature, sum((cb - rb) * ln(cb / rb)) AS psi, sum((cb - rb) * ln(cb / rb)) > 0.2 AS drifted
+FROM sh2 GROUP BY ALL
+"""
+
+DRIFT_KS_SQL = f"""
+WITH v AS ({DRIFT_VALUES_SQL}),
+c AS (SELECT area_id, feature, x, count(*) FILTER (WHERE is_ref) AS r, count(*) FILTER (WHERE is_cur) AS c
+      FROM v WHERE x IS NOT NULL AND (is_ref OR is_cur) GROUP BY ALL),
+cum AS (SELECT *, sum(r) OVER w AS cr, sum(c) OVER w AS cc,
+          sum(r) OVER (PARTITION BY area_id, feature) AS n_ref, sum(c) OVER (PARTITION BY area_id, feature) AS n_cur
+        FROM c WINDOW w AS (PARTITION BY area_id, feature ORDER BY x ROWS UNBOUNDED PRECEDING))
+SELECT area_id, feature, CAST(any_value(n_ref) AS BIGINT) AS n_ref, CAST(any_value(n_cur) AS BIGINT) AS n_cur,
+  max(abs(cr / n_ref - cc / n_cur)) AS ks
+FROM cum GROUP BY area_id, feature HAVING any_value(n_ref) > 0 AND any_value(n_cur) > 0
+"""
+
+
 def drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population stability index per area and feature: last 30 days against training rows."""
     ref, cur = drift.reference_and_current(_split(spark, tables_dir))
