@@ -377,6 +377,27 @@ SELECT area_id, feature, q25, median, q75, CASE WHEN q75 - q25 = 0 THEN 1.0 ELSE
 """
 
 
+ROBUST_SCALER_APPLY_SQL = f"""
+WITH s AS ({SPLIT_CALENDAR_SQL}),
+sc AS ({ROBUST_SCALER_FIT_SQL}),
+names(i, feature) AS (VALUES (1, 'Dry_Bulb'), (2, 'Dew_Point'), (3, 'Is_Weekend'), (4, 'Is_Holiday'),
+  (5, 'Hour_Sin'), (6, 'Hour_Cos'), (7, 'Month_Sin'), (8, 'Month_Cos'), (9, 'CDH'), (10, 'HDH'),
+  (11, 'Temp_Squared'), (12, 'Feels_Like')),
+a AS (SELECT area_id, list(median ORDER BY i) AS med, list(scale ORDER BY i) AS sca
+      FROM sc JOIN names USING (feature) GROUP BY area_id),
+f AS (SELECT area_id, ordinal, split, {FEATURE_LIST_SQL} AS x, System_Load AS label FROM s)
+SELECT f.area_id, f.ordinal, f.split, list_transform(range(1, 13), lambda i: (x[i] - med[i]) / sca[i]) AS scaled,
+  f.label
+FROM f JOIN a USING (area_id)
+"""
+
+POLYNOMIAL_FEATURES_SQL = f"""
+SELECT area_id, ordinal, list_concat(scaled, flatten(list_transform(range(1, 13),
+  lambda i: list_transform(range(i, 13), lambda j: scaled[i] * scaled[j])))) AS poly
+FROM ({ROBUST_SCALER_APPLY_SQL})
+"""
+
+
 def hour_of_week_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deterministic baseline predictor: mean train load per area, weekday, hour ending and holiday flag."""
     rows = features.add_calendar_features(_split(spark, tables_dir).where(F.col("split") == "train"),
