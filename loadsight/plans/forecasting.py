@@ -101,20 +101,23 @@ def build_forecasts(spark: SparkSession, tables_dir: str, today: dt.date = histo
         fid.alias("forecast_id"), "area_id", "Date", "Hr_End", "Predicted_Load_MW", "Dry_Bulb", "Dew_Point",
         "origin_date", "target_date", "weather_source", "model_version", "model_run_id",
         F.lit("champion").alias("model_alias"), "generated_at")
-    runs = hourly.groupBy("forecast_id").agg(
+    return hourly, run_records(hourly)
+
+
+def run_records(hourly: DataFrame) -> DataFrame:
+    """One run record per forecast from its hourly rows (metadata is single-valued per forecast)."""
+    return hourly.groupBy("forecast_id").agg(
         F.first("area_id").alias("area_id"), F.first("origin_date").alias("origin_date"),
         F.first("target_date").alias("target_date"), F.first("generated_at").alias("_g"),
         F.first("model_version").alias("model_version"), F.first("model_run_id").alias("model_run_id"),
         F.first("model_alias").alias("model_alias"), F.first("weather_source").alias("weather_source")
     ).withColumn("generated_at", iso_instant_text(F.col("_g"))).drop("_g")
-    return hourly, runs
 
 
 def day_ahead_forecast_batch(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                              today: dt.date = history.DEFAULT_TODAY) -> DataFrame:
     """Forecast every plannable (area, origin) at once, store new forecasts, return their run summaries."""
-    hourly, runs = build_forecasts(spark, tables_dir, today)
-    summary = forecasts.run_summary(runs, hourly)
+    hourly, _ = build_forecasts(spark, tables_dir, today)
     folder_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     store = store_dir or f"{work_root(spark)}/forecast_store/{folder_key}"
-    return forecast_store.store_forecasts(hourly, summary, store)
+    return forecast_store.store_forecasts(hourly, lambda rows: forecasts.run_summary(run_records(rows), rows), store)

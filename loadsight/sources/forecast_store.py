@@ -3,8 +3,8 @@
 Writes are idempotent per forecast_id: ids already in the summary are never
 written again. Each write carries a write_id; hourly rows are written before
 their summary rows, and readers take a run's hourly rows only from the write
-its summary row names, so rows left by an interrupted write stay invisible
-(orphans for the artifact check) and the retry stores the run exactly once. Columns added later are read as nullable through
+its summary row names, so rows of an interrupted write, or of a forecast
+already stored, stay invisible and a retry stores each run exactly once. Columns added later are read as nullable through
 ``mergeSchema`` without rewriting old files.
 """
 
@@ -15,6 +15,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -62,17 +63,28 @@ def read_hourly(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return hourly.join(runs.select("forecast_id", "write_id"), ["forecast_id", "write_id"], "left_semi")
 
 
-def store_forecasts(hourly: DataFrame, summary: DataFrame, store_dir: str) -> DataFrame:
-    """Append new forecasts (hourly rows, then summaries); return the summaries of this batch as stored.
+def store_forecasts(hourly: DataFrame, summarise, store_dir: str) -> DataFrame:
+    """Store a batch of forecasts; return the run summaries of this batch as stored.
 
-    The runs table is listed once when the plan is built, so the anti-join
-    sees the same stored ids in both writes (and in any task retry).
+    ``summarise`` builds the run summary from hourly rows. The batch's hourly
+    rows are computed once and written, tagged with this write's id; the
+    summary is built from those written rows, and only forecast ids not yet in
+    the runs table get a summary row (naming this write). Rows of a forecast
+    that was already stored stay invisible, so every id is stored once.
     """
-    spark = summary.sparkSession
+    spark = hourly.sparkSession
     write_id = uuid.uuid4().hex
     existing = read_runs(spark, store_dir)
-    new = summary if existing is None else summary.join(existing.select("forecast_id"), "forecast_id", "left_anti")
-    (hourly.join(new.select("forecast_id"), "forecast_id", "left_semi").withColumn("write_id", F.lit(write_id))
+    (hourly.withColumn("write_id", F.lit(write_id))
      .write.mode("append").partitionBy("target_date").parquet(f"{store_dir}/hourly"))
+    # Read back with the batch's own schema: an empty batch leaves no data files.
+    schema = T.StructType(hourly.schema.fields + [T.StructField("write_id", T.StringType())])
+    written = (spark.read.schema(schema).parquet(f"{store_dir}/hourly")
+               .where(F.col("write_id") == write_id).drop("write_id").select(*hourly.columns))
+    summary = summarise(written)
+    new = summary if existing is None else summary.join(existing.select("forecast_id"), "forecast_id", "left_anti")
     new.withColumn("write_id", F.lit(write_id)).write.mode("append").parquet(f"{store_dir}/runs")
-    return read_runs(spark, store_dir).join(summary.select("forecast_id"), "forecast_id", "left_semi")
+    stored = read_runs(spark, store_dir)
+    if stored is None:
+        return summary.where(F.lit(False))
+    return stored.join(written.select("forecast_id").distinct(), "forecast_id", "left_semi")

@@ -76,8 +76,12 @@ def test_forecast_store_writes_each_id_once(spark, tmp_path):
     runs, hourly = read_table(spark, d, "forecast_runs"), read_table(spark, d, "forecast_hourly")
     summary = forecasts.run_summary(runs, hourly)
     store = str(tmp_path / "store")
-    first = forecast_store.store_forecasts(hourly, summary, store).count()
-    forecast_store.store_forecasts(hourly, summary, store)
+
+    def summarise(rows):
+        return forecasts.run_summary(runs, rows)
+
+    first = forecast_store.store_forecasts(hourly, summarise, store).count()
+    forecast_store.store_forecasts(hourly, summarise, store)
     stored = forecast_store.read_runs(spark, store)
     assert stored.count() == first == summary.count()
     assert forecast_store.read_hourly(spark, store).count() == hourly.join(
