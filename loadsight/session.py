@@ -52,13 +52,16 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (the cluster names a shared folder
-    there). Only when the session leaves it unset, as in local tests, a fresh
-    folder is made and registered.
+    there). Only a local session that leaves it unset, as in tests, gets a
+    fresh folder of its own; on a cluster an unset folder is an error, since
+    a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="loadsight-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
