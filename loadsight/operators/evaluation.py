@@ -168,6 +168,7 @@ def error_histogram(rows: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def area_mae(rows: DataFrame) -> DataFrame:
+    """Mean absolute error per area over evaluation rows."""
     return rows.groupBy("area_id").agg(F.avg("abs_error_mw").alias("area_mae"))
 
 
@@ -232,6 +233,7 @@ def forecast_peak_error(summary: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def accuracy_aggregates(p: Column, a: Column, ape: Column) -> list[Column]:
+    """n, MAE, RMSE, bias (mean predicted - actual) and MAPE over non-null APE, as aggregate columns."""
     e = p - a
     return [F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae_mw"), F.sqrt(F.avg(e * e)).alias("rmse_mw"),
             F.avg(e).alias("bias_mw"), F.avg(ape).alias("mape_percent")]

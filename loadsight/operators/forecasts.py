@@ -22,6 +22,7 @@ HOURS_PER_DAY = 24
 
 
 def not_finite(x: Column) -> Column:
+    """True for NaN and for positive or negative infinity."""
     return F.isnan(x) | (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
 
 

@@ -58,6 +58,7 @@ def request_facts(log: DataFrame) -> DataFrame:
 
 
 def request_counts(facts: DataFrame) -> DataFrame:
+    """Requests per (service, method, endpoint, status), as the request counter holds them."""
     return facts.groupBy("service", "method", "endpoint", "status").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -101,6 +102,7 @@ def latency_quantiles_approx(facts: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def request_rate_1m(facts: DataFrame) -> DataFrame:
+    """Requests and requests per second per one-minute window and (service, method, endpoint)."""
     minute = F.date_trunc("minute", F.col("ts")).alias("window_start")
     agg = facts.groupBy(minute, "service", "method", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
     return agg.withColumn("per_second", F.col("requests") / 60.0)
@@ -150,6 +152,7 @@ def health_score_5m(facts: DataFrame) -> DataFrame:
 
 
 def status_mix(facts: DataFrame) -> DataFrame:
+    """Requests per status code per UTC hour and their share of the hour."""
     per = facts.groupBy(F.date_trunc("hour", "ts").alias("hour"), "status").agg(F.count(F.lit(1)).alias("requests"))
     return per.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("hour")))
 
