@@ -310,3 +310,22 @@ def test_prediction_request_validation(spark):
                                                      5: "bad_hour", 6: "bad_date", 7: None, 8: "bad_date",
                                                      9: "missing_field"}
     assert out[7]["Date"] == D(2025, 4, 2) and out[1]["Hr_End"] == 23
+
+
+def test_fall_back_day_keeps_both_hour_two_rows(spark):
+    hours = ["01", "02", "02X"] + [f"{h:02d}" for h in range(3, 25)]
+    raw = _readings(spark, [(h, 50.0, 40.0, 6000.0 + i) for i, h in enumerate(hours)])
+    clean = readings.clean_readings(raw, extra_cols=("loaded_at",))
+    assert clean.count() == 25
+    assert clean.where(F.col("Hr_End") == 2).count() == 2
+    split = splits.chronological_split(clean).orderBy("ordinal").collect()
+    assert [r["ordinal"] for r in split] == list(range(1, 26))
+    assert [r["Hr_End"] for r in split][:3] == [1, 2, 2]
+
+
+def test_spring_forward_ramp_uses_previous_row(spark):
+    hours = [1, 2] + list(range(4, 25))
+    rows = forecasts.with_ramps(_hourly(spark, "s", [100.0 + h for h in hours], hours)).orderBy("Hr_End").collect()
+    assert len(rows) == 23
+    at4 = next(r for r in rows if r["Hr_End"] == 4)
+    assert (at4["prev_hr_end"], at4["ramp_mw"]) == (2, 2.0)
