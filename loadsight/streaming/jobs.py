@@ -239,8 +239,12 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         _batch_writer(f"{base}/scored")(out, batch_id)
         _batch_writer(f"{base}/rejected")(batch.where(~F.col("accepted")).select("event_id", "reason"), batch_id)
 
-    _run(judged.writeStream.foreachBatch(process).option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
+    try:
+        _run(judged.writeStream.foreachBatch(process).option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True).start())
+    finally:
+        scaler.unpersist()
+        fit.unpersist()
     return _read_or_empty(spark, f"{base}/scored", "event_id long, Date date, Hr_End int, Dry_Bulb double, "
                                                    "Dew_Point double, predicted_mw double, batch_id int").drop("batch_id")
 
