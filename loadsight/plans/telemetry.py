@@ -319,6 +319,26 @@ ALERT_DEFAULTS = {"mape_high": 5.0, "mae_high": 1000.0, "error_rate_high": 5.0,
                   "evaluator_stale": 900.0}
 
 
+ALERT_RULES_SQL = f"""
+WITH e AS ({evaluation_jobs.EVALUATE_FORECASTS_SQL}),
+er AS ({ERROR_RATE_5M_SQL}),
+lp AS ({LATENCY_P95_SQL}),
+fr AS ({EVALUATION_FRESHNESS_SQL}),
+up AS ({UPTIME_SQL})
+SELECT 'mape_high' AS alert, forecast_id AS subject, mape_percent AS value, 5.0 AS threshold FROM e
+  WHERE status = 'ready' AND mape_percent > 5
+UNION ALL SELECT 'mae_high', forecast_id, mae_mw, 1000.0 FROM e WHERE status = 'ready' AND mae_mw > 1000
+UNION ALL SELECT 'matched_hours_low', forecast_id, CAST(matched_hours AS DOUBLE), CAST(predictions AS DOUBLE)
+  FROM e WHERE status = 'incomplete'
+UNION ALL SELECT 'error_rate_high', strftime(window_start, '%Y-%m-%dT%H:%M:%SZ'), error_rate_percent, 5.0
+  FROM er WHERE error_rate_percent > 5
+UNION ALL SELECT 'latency_p95_high', service || '/' || endpoint || '@' || strftime(hour, '%Y-%m-%dT%H:%M:%SZ'),
+  p95_s, 1.0 FROM lp WHERE p95_s > 1
+UNION ALL SELECT 'evaluator_stale', instance, staleness_s, 900.0 FROM fr WHERE NOT has_evaluation OR staleness_s > 900
+UNION ALL SELECT 'instance_down', instance, 0.0, 1.0 FROM up WHERE NOT up_now
+"""
+
+
 def alert_rules(spark: SparkSession, tables_dir: str, thresholds: dict[str, float] | None = None) -> DataFrame:
     """One row per firing alert: high forecast error, few matched hours, 5xx rate, latency, staleness, down."""
     th = {**ALERT_DEFAULTS, **(thresholds or {})}
