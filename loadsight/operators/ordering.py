@@ -19,20 +19,24 @@ from pyspark.sql import functions as F
 _PID = "_part"
 
 
-def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
+def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                    sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
     """Add running sums of ``sums`` (inclusive, row by row) ordered by ``order_cols`` within groups.
 
     Rows that tie on the order columns still get distinct consecutive running
     values (the frame is ROWS, not RANGE), so ``{"ordinal": lit(1)}`` numbers
-    rows 1..n in each group.
+    rows 1..n in each group. The result has the group and order columns and
+    one column per sum. Both uses of the range-partitioned rows (per-partition
+    totals and the row-level window) see exactly these columns, so they share
+    one exchange and therefore one set of range bounds.
     """
     group_cols = list(group_cols)
-    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    order_names = [c for c in order_cols]
+    if not all(isinstance(c, str) for c in order_names):
+        raise TypeError("order columns are given by name")
+    order_exprs = [F.col(c) for c in order_names]
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    staged = df
-    for name, expr in sums.items():
-        staged = staged.withColumn(f"_v_{name}", expr)
+    staged = df.select(*group_cols, *order_names, *[expr.alias(f"_v_{name}") for name, expr in sums.items()])
     ranged = (staged.repartitionByRange(n_parts, *[F.col(c) for c in group_cols], *order_exprs)
               .withColumn(_PID, F.spark_partition_id()))
     totals = ranged.groupBy(_PID, *group_cols).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
