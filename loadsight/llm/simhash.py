@@ -9,9 +9,11 @@ two bits share the index of a word between them.
 
 With at most four differing bits over three segments, one of these holds:
 
-* two segments differ in at most one bit each: the keys are pairs of indices;
-* one segment is equal and the other two differ in two bits each: the keys are
-  the equal segment with an index of the next one.
+* one segment is equal, and another differs in two bits at most: the keys are
+  the equal segment with an index of the other;
+* two segments differ in one bit each and the third in two at most, so that
+  one of its three parts is equal: the keys are an index of either of the two
+  segments with that part.
 
 Fingerprints that share a key are compared bit by bit.
 """
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -130,19 +132,20 @@ def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     own = [_codeword_index()[x].astype(np.int64) for x in parts]
     near = [_nearby(x, width) for x, (_, width) in zip(parts, SEGMENTS)]
     rows, keys = [], []
-    for pair, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
-        at, index = near[i]
-        rows.append(at)
-        keys.append(pair << 40 | index << 12 | own[j][at])
+    for kind, (i, j) in enumerate(permutations(range(3), 2)):
         at, index = near[j]
-        other = index != own[j][at]  # the key of both own indices is there already
-        at, index = at[other], index[other]
         rows.append(at)
-        keys.append(pair << 40 | own[i][at] << 12 | index)
-    for i in range(3):
-        at, index = near[(i + 1) % 3]
-        rows.append(at)
-        keys.append((3 + i) << 40 | parts[i][at].astype(np.int64) << 12 | index)
+        keys.append(kind << 40 | parts[i][at].astype(np.int64) << 12 | index)
+    for i, j, third in ((0, 1, 2), (0, 2, 1), (1, 2, 0)):
+        at, index = near[i]
+        other, other_index = near[j]
+        new = other_index != own[j][other]  # the pair of both own indices is there already
+        pair = np.r_[index << 12 | own[j][at], own[i][other[new]] << 12 | other_index[new]]
+        at = np.r_[at, other[new]]
+        for cut, (start, bits) in enumerate(((0, 7), (7, 7), (14, 8))):
+            equal = (parts[third][at].astype(np.int64) >> start) & ((1 << bits) - 1)
+            rows.append(at)
+            keys.append((8 + 3 * third + cut) << 40 | pair << 8 | equal)
     return np.concatenate(rows), np.concatenate(keys)
 
 
