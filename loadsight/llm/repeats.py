@@ -139,7 +139,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = int(anchor[-1]), int(opening[-1])
             at = table.schema.get_field_index("repeated")
             row = table.slice(done).combine_chunks()
-            held = row.set_column(at, "repeated", pa.array([bool(before[-1])])).to_batches()[0]
+            held = row.set_column(at, table.schema.field(at), pa.array([bool(before[-1])])).to_batches()[0]
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:

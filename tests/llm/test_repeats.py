@@ -46,7 +46,11 @@ def test_words_equal_all_windows(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
     rows = texts(1)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows.items()], "doc_id long, text string, start string").repartition(3)
-    found = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(docs, word_repeats.WORDS).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7 if crowd == 2 else 10_000)
+    try:
+        found = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(docs, word_repeats.WORDS).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     wanted = brute(rows, 35, lambda t: (t or "").encode().split(), b" ".join)
     assert {i: (*x[:3], bytes(x[3])) for i, x in found.items()} == wanted
 
