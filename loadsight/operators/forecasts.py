@@ -148,8 +148,7 @@ def export_hourly_json(runs: DataFrame, hourly: DataFrame) -> DataFrame:
     """
     rows = hourly.join(runs.select("forecast_id"), "forecast_id", "left_semi")
     record = F.struct(
-        *[F.col(c) for c in ["forecast_id", "area_id"]],
-        F.date_format("Date", "yyyy-MM-dd").alias("Date"), F.col("Hr_End"),
+        F.col("forecast_id"), F.date_format("Date", "yyyy-MM-dd").alias("Date"), F.col("Hr_End"),
         _json_number(F.col("Predicted_Load_MW")).alias("Predicted_Load_MW"),
         _json_number(F.col("Dry_Bulb")).alias("Dry_Bulb"), _json_number(F.col("Dew_Point")).alias("Dew_Point"),
         F.date_format("origin_date", "yyyy-MM-dd").alias("origin_date"),

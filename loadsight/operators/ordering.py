@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadsight.session import written_once
+
 _PID = "_part"
 
 
@@ -26,9 +28,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     Rows that tie on the order columns still get distinct consecutive running
     values (the frame is ROWS, not RANGE), so ``{"ordinal": lit(1)}`` numbers
     rows 1..n in each group. The result has the group and order columns and
-    one column per sum. Both uses of the range-partitioned rows (per-partition
-    totals and the row-level window) see exactly these columns, so they share
-    one exchange and therefore one set of range bounds.
+    one column per sum. The range-partitioned rows are written to the shared
+    folder once: the per-partition totals and the row-level window must see
+    the same range bounds, and the input is computed a single time.
     """
     group_cols = list(group_cols)
     order_names = [c for c in order_cols]
@@ -37,8 +39,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     order_exprs = [F.col(c) for c in order_names]
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = df.select(*group_cols, *order_names, *[expr.alias(f"_v_{name}") for name, expr in sums.items()])
-    ranged = (staged.repartitionByRange(n_parts, *[F.col(c) for c in group_cols], *order_exprs)
-              .withColumn(_PID, F.spark_partition_id()))
+    ranged = written_once(staged.repartitionByRange(n_parts, *[F.col(c) for c in group_cols], *order_exprs)
+                          .withColumn(_PID, F.spark_partition_id()), "ranked-rows")
     totals = ranged.groupBy(_PID, *group_cols).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, *group_cols,

@@ -55,10 +55,10 @@ def clean_readings(raw: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFram
     more raw columns through (e.g. ``loaded_at`` for ordering and revisions).
     """
     hour = _checked_hour(F.col("Hr_End"))
-    checked = raw.where(hour.isNotNull())
-    kept = checked.where(_in_range(F.col("System_Load")))
-    kept = kept.where(_present(F.col("Dry_Bulb")) & _present(F.col("Dew_Point")))
-    cols = [F.col("area_id"), F.col("region"), F.col("Date"), hour.alias("Hr_End"),
+    good = _in_range(F.col("System_Load")) & _present(F.col("Dry_Bulb")) & _present(F.col("Dew_Point"))
+    # One condition: a load filter of its own would reach the scan, and bad hours in skipped row groups would go unseen.
+    kept = raw.where(F.when(hour.isNull(), F.lit(False)).otherwise(good))
+    cols = [F.col("area_id"), F.col("region"), F.col("Date"), hour_ending_digits(F.col("Hr_End")).alias("Hr_End"),
             F.col("Dry_Bulb"), F.col("Dew_Point"), F.col("System_Load")]
     return kept.select(*cols, *[F.col(c) for c in extra_cols])
 

@@ -4,10 +4,9 @@ Plan targets -> judge and parse weather payloads -> inference rows ->
 calendar and thermal features -> robust scaling -> champion prediction ->
 forecast rows with lineage -> batch checks -> analytics -> forecast store.
 
-The predicting model is the area's ridge regression on train-fitted robust
-scaling (fitted from the stored readings by one statistics pass); the model
-registry supplies which version is the champion and its run id, attached as
-lineage to every forecast row.
+The predicting model is the saved one behind the champion alias of the area,
+and every forecast row names its version and run id. An area whose champion
+was never saved gets no forecast; no other model stands in.
 """
 
 from __future__ import annotations
@@ -19,39 +18,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsight.functions.hours import iso_instant_text
-from loadsight.operators import features, forecasts, history, models, registry
-from loadsight.plans import readings as readings_jobs
+from loadsight.operators import forecasts, history, saved_models
 from loadsight.session import use_utc, work_root
 from loadsight.sources import forecast_store, payloads
 from loadsight.sources.tables import Tables
 
 
-def champion_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(scaler, fit): per-area robust scaler and ridge coefficients fitted on the train split."""
-    rows = readings_jobs._split_features(spark, tables_dir)
-    train = rows.where(F.col("split") == "train")
-    scaler = features.robust_scaler_fit(train)
-    arrays = train.select("area_id", features.feature_array().alias("features"), F.col("System_Load").alias("label"))
-    fit = models.fit_linear(features.apply_scaler(arrays, scaler), "scaled", "label", models.FEATURE_COUNT, "ridge")
-    return scaler, fit
-
-
-def registry_champions(t: Tables) -> DataFrame:
-    """Per area: the champion version label and run id from the registry (model name per area code)."""
-    champions = registry.alias_state(t.registry_events).where(F.col("alias") == "champion")
-    areas = t.areas.select("area_id", F.concat(F.lit("load_model_"), F.lower("area_code")).alias("model_name"))
-    return areas.join(champions.select("model_name", "version_label", "run_id"), "model_name", "left").select(
-        "area_id", "model_name", F.col("version_label").alias("model_version"), F.col("run_id").alias("model_run_id"))
-
-
-def predict_rows(inference: DataFrame, scaler: DataFrame, fit: DataFrame) -> DataFrame:
-    """Inference rows (area_id, Date, Hr_End, Dry_Bulb, Dew_Point, ...) with Predicted_Load_MW."""
-    cal = features.add_calendar_features(inference, features.holiday_calendar(inference))
-    with_features = features.add_feature_columns(cal).withColumn("features", features.feature_array())
-    scaled = features.apply_scaler(with_features, scaler)
-    joined = scaled.join(fit.select("area_id", "intercept", "coefficients"), "area_id")
-    return joined.withColumn("Predicted_Load_MW", models.linear_prediction(F.col("scaled"), F.col("coefficients"),
-                                                                          F.col("intercept")))
+def saved_champions(t: Tables) -> DataFrame:
+    """Per area: the saved model behind the champion alias, with its name, version and run id."""
+    models = saved_models.aliased_models(t.registry_events, t.model_artifacts).where(F.col("alias") == "champion")
+    return models.select("area_id", "model_name", F.col("version_label").alias("model_version"),
+                         F.col("run_id").alias("model_run_id"), *saved_models.MODEL_COLUMNS)
 
 
 def _count_checked(inference: DataFrame, predicted: DataFrame) -> DataFrame:
@@ -67,9 +44,8 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, tables_dir)
     inference = payloads.weather_to_inference(payloads.parse_weather_hours(t.weather_payloads))
-    scaler, fit = champion_model(spark, tables_dir)
-    predicted = _count_checked(inference, predict_rows(inference, scaler, fit))
-    return predicted.join(registry_champions(t), "area_id", "left").select(
+    predicted = _count_checked(inference, saved_models.answer(inference, saved_champions(t), "area_id"))
+    return predicted.select(
         "payload_id", "area_id", "target_date", "Date", "Hr_End", "Dry_Bulb", "Dew_Point", "Predicted_Load_MW",
         "model_name", "model_version")
 
@@ -88,11 +64,9 @@ def build_forecasts(spark: SparkSession, tables_dir: str, today: dt.date = histo
                                                                ["area_id", "origin_date"], "left_semi")
               .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank"))
     inference = payloads.weather_to_inference(payloads.parse_weather_hours(chosen))
-    scaler, fit = champion_model(spark, tables_dir)
-    predicted = _count_checked(inference, predict_rows(inference, scaler, fit))
+    predicted = _count_checked(inference, saved_models.answer(inference, saved_champions(t), "area_id"))
     meta = chosen.select("payload_id", "origin_date", "weather_source", F.col("requested_at").alias("generated_at"))
-    lineage = registry_champions(t)
-    rows = predicted.join(meta, "payload_id").join(lineage, "area_id", "left")
+    rows = predicted.join(meta, "payload_id")
     fid = F.concat(F.lit("fc_"), F.date_format("target_date", "yyyyMMdd"), F.lit("_"),
                    F.substring(F.sha2(F.concat_ws("|", F.col("area_id").cast("string"), F.col("origin_date").cast("string"),
                                                   F.col("payload_id").cast("string"),

@@ -499,4 +499,6 @@ def ingest_load_history(spark: SparkSession, tables_dir: str, landing_dir: str |
     all as skipped.
     """
     target = landing_dir or f"{work_root(spark)}/landing/{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    # The declared schema would fill a missing column with nulls, so the stored files' own columns are checked.
+    landing.require_columns(spark.read.parquet(f"{tables_dir.rstrip('/')}/load_readings.parquet").columns)
     return landing.ingest_load_history(_raw(spark, tables_dir), target)

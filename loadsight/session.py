@@ -9,8 +9,9 @@ window boundaries agree with that.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -68,3 +69,10 @@ def work_root(spark: SparkSession) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that every later use sees the same rows."""
+    path = f"{work_root(df.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -35,11 +35,16 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def file_report(raw: DataFrame) -> DataFrame:
-    """Per source_file: area_id, year, rows (repeats included) and null cells over the allowed columns."""
-    missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
+def require_columns(columns: list[str]) -> None:
+    """Raise an error that names the required columns which ``columns`` lacks."""
+    missing = [c for c in REQUIRED_COLUMNS if c not in columns]
     if missing:
         raise ValueError(f"load files lack required columns: {missing}")
+
+
+def file_report(raw: DataFrame) -> DataFrame:
+    """Per source_file: area_id, year, rows (repeats included) and null cells over the allowed columns."""
+    require_columns(raw.columns)
     nulls = sum((F.col(c).isNull().cast("long") for c in ALLOWED_COLUMNS), F.lit(0).cast("long"))
     return raw.groupBy("source_file").agg(
         F.min("area_id").alias("area_id"), F.year(F.min("Date")).alias("year"),

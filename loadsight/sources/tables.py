@@ -53,6 +53,14 @@ RUN_METRICS = _schema(("run_id", S), ("area_id", L), ("session_id", S), ("model_
 REGISTRY_EVENTS = _schema(("event_id", L), ("ts", TS), ("model_name", S), ("action", S),
                           ("version", I), ("run_id", S), ("alias", S))
 
+# Saved models: scaler, intercept, weighted terms and trees with two conditions.
+MODEL_ARTIFACTS = T.StructType([
+    T.StructField("run_id", S), T.StructField("area_id", L), T.StructField("family", S), T.StructField("intercept", D),
+    T.StructField("center", T.ArrayType(D)), T.StructField("scale", T.ArrayType(D)),
+    T.StructField("terms", T.ArrayType(_schema(("i", I), ("j", I), ("weight", D)))),
+    T.StructField("trees", T.ArrayType(_schema(("a", I), ("at_a", D), ("b", I), ("at_b", D), ("v_ll", D), ("v_lh", D),
+                                               ("v_hl", D), ("v_hh", D))))])
+
 REQUEST_LOG = _schema(("event_id", L), ("ts", TS), ("received_at", TS), ("service", S),
                       ("method", S), ("path", S), ("status", I), ("duration_s", D), ("body", S))
 
@@ -69,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "job_events": JOB_EVENTS,
     "run_metrics": RUN_METRICS,
     "registry_events": REGISTRY_EVENTS,
+    "model_artifacts": MODEL_ARTIFACTS,
     "request_log": REQUEST_LOG,
     "metric_samples": METRIC_SAMPLES,
 }

@@ -1,47 +1,39 @@
 """Structured Streaming jobs: request dedup, per-minute telemetry, latest run per target,
 evaluation on arriving actuals, and request scoring.
 
-Every job reads its table folder as a file stream with the declared schema,
-keeps its progress in a checkpoint under the shared work folder, and writes
-through an exactly-once sink: the Parquet file sink (append), or
-``foreachBatch`` writing one partition per micro-batch id with dynamic
-partition overwrite, so a re-run batch replaces its own output. Readers of
-upserted results take, per key, the row of the newest batch.
-
-State is bounded by watermarks: on arrival time for dedup, on request time for
-windows, on target date for the latest-run table; the evaluator keeps only
-actual-load entries of area-days that still have forecasts pending.
+Every job reads its table as a file stream with the declared schema and keeps
+its progress in a checkpoint under the shared work folder. Each micro-batch
+writes its share of the result into a partition of its own, so a batch that
+runs again replaces its own output, and readers combine the shares. Nothing
+depends on how the files fall into batches, and no row is dropped for its age.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadsight.functions.hours import parse_time_text
-from loadsight.operators import evaluation, features, models, telemetry
-from loadsight.plans import readings as readings_jobs
+from loadsight.operators import evaluation, telemetry
+from loadsight.plans import deployed
 from loadsight.session import use_utc, work_root
 from loadsight.sources import payloads
-from loadsight.sources.tables import SCHEMAS, Tables
+from loadsight.sources.tables import SCHEMAS, Tables, table_path
 
 # How late a request may arrive in the log and still be counted (minutes).
 TELEMETRY_LATENESS_MIN = 10
-# Replays of a request arrive with their original arrival time; dedup state lasts this long.
-DEDUP_HORIZON = "1 hour"
-# Runs for a target date older than the newest seen target by more than this are no longer tracked.
-TARGET_HORIZON = "30 days"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored table read as a file stream with its declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet"))
+    """A stored table, one file or a folder of files, read as a stream with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -56,47 +48,55 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _batch_writer(path: str):
-    """foreachBatch function writing each micro-batch into its own batch_id partition (idempotent)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
+def _write_share(rows: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    """Write a micro-batch's rows into its own batch_id partition, replacing an earlier attempt."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partitions).parquet(path))
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """From an upsert log (one partition per batch), the row of the newest batch for every key."""
-    newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, [*keys, "batch_id"]).drop("batch_id")
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_shares(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All written shares; empty before the first one. Any other fault of the store is raised."""
     try:
-        return spark.read.parquet(path)
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+_EVENTS = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in SCHEMAS["request_log"])
+
+
+def _store_new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the request events that no earlier batch had, and return them.
+
+    A replay has the arrival time of its original, so only the stored events
+    of the batch's own arrival dates are compared.
+    """
+    spark = batch.sparkSession
+    schema = f"{_EVENTS}, batch_id int, arrived date"
+    fresh = batch.dropDuplicates(["event_id"]).withColumn("arrived", F.to_date("received_at"))
+    earlier = _read_shares(spark, path, schema).where(F.col("batch_id") < batch_id).select("arrived", "event_id")
+    _write_share(fresh.join(earlier, ["arrived", "event_id"], "left_anti"), batch_id, path, "arrived")
+    return _read_shares(spark, path, schema).where(F.col("batch_id") == batch_id)
+
+
 # ---------------------------------------------------------------- request dedup
 
 REQUEST_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM request_log"
 
 
-def request_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct request events from the request log read as a stream (replays dropped, late rows kept).
-
-    The watermark is on arrival time: a replay carries its original arrival
-    time, so once that is past the horizon the copy is dropped as late, while
-    genuinely late requests (old ts, fresh arrival) are kept.
-    """
+def request_dedup_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Distinct request events from the request log read as a stream: replays dropped, late rows kept."""
     use_utc(spark)
     base = job_dir(spark, "request_dedup", tables_dir)
-    events = (stream_table(spark, tables_dir, "request_log")
-              .withWatermark("received_at", DEDUP_HORIZON)
-              .dropDuplicatesWithinWatermark(["event_id"]))
-    _run(events.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
-         .option("path", f"{base}/out").trigger(availableNow=True).start())
-    return spark.read.schema(SCHEMAS["request_log"]).parquet(f"{base}/out")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _store_new_events(batch, batch_id, f"{base}/events")
+
+    _run(stream_table(spark, tables_dir, "request_log", files_per_batch).writeStream.foreachBatch(process)
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    return _read_shares(spark, f"{base}/events", f"{_EVENTS}, batch_id int").select(*SCHEMAS["request_log"].names)
 
 
 # ---------------------------------------------------------------- telemetry
@@ -111,49 +111,59 @@ GROUP BY ALL
 """
 
 
-def telemetry_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests, 5xx and error rate per service and one-minute window, from the log read as a stream."""
+def telemetry_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Requests, 5xx and error rate per service and one-minute window, from the log read as a stream.
+
+    Each batch counts the events that are new in it; the counts of all batches
+    are added up when the result is read.
+    """
     use_utc(spark)
     base = job_dir(spark, "telemetry", tables_dir)
-    log = stream_table(spark, tables_dir, "request_log")
     route = F.split(F.col("path"), r"\?", 2).getItem(0)
     on_time = F.col("received_at") <= F.col("ts") + F.make_dt_interval(mins=F.lit(TELEMETRY_LATENESS_MIN))
-    facts = (log.where(~route.endswith("/metrics") & on_time)
-             .withWatermark("ts", f"{TELEMETRY_LATENESS_MIN} minutes")
-             .dropDuplicatesWithinWatermark(["event_id"])
-             .withColumn("status", F.coalesce("status", F.lit(500))))
-    counts = facts.groupBy(F.window("ts", "1 minute").alias("w"), "service").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors_5xx"))
-    rows = counts.select(F.col("w.start").alias("window_start"), "service", "requests", "errors_5xx")
-    _run(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{base}/log"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = _store_new_events(batch, batch_id, f"{base}/events").where(~route.endswith("/metrics") & on_time)
+        counts = new.groupBy(F.date_trunc("minute", "ts").alias("window_start"), "service").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.coalesce("status", F.lit(500)).between(500, 599)).alias("errors_5xx"))
+        _write_share(counts, batch_id, f"{base}/counts")
+
+    _run(stream_table(spark, tables_dir, "request_log", files_per_batch).writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    log_df = _read_or_empty(spark, f"{base}/log", "window_start timestamp, service string, requests long, "
-                                                  "errors_5xx long, batch_id int")
-    result = latest_per_key(log_df, ["window_start", "service"])
-    return result.select("window_start", "service", "requests", "errors_5xx",
-                         (100.0 * F.col("errors_5xx") / F.col("requests")).alias("error_rate_percent"))
+    shares = _read_shares(spark, f"{base}/counts", "window_start timestamp, service string, requests long, errors_5xx long, "
+                                                   "batch_id int")
+    total = shares.groupBy("window_start", "service").agg(F.sum("requests").alias("requests"), F.sum("errors_5xx").alias("errors_5xx"))
+    return total.withColumn("error_rate_percent", 100.0 * F.col("errors_5xx") / F.col("requests"))
 
 
 # ---------------------------------------------------------------- latest run per target
 
-def latest_run_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest stored run per (area, target date), kept up to date as runs arrive on a stream."""
+def latest_run_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Newest stored run per (area, target date), kept up to date as runs arrive on a stream.
+
+    Each batch writes its best run and its number of runs per key; the best of
+    all batches and the sum are taken when the result is read.
+    """
     use_utc(spark)
     base = job_dir(spark, "latest_run", tables_dir)
-    runs = (stream_table(spark, tables_dir, "forecast_runs")
-            .withColumn("target_ts", F.col("target_date").cast("timestamp"))
-            .withWatermark("target_ts", TARGET_HORIZON))
-    best = runs.groupBy("area_id", "target_date", "target_ts").agg(
-        F.min_by(F.struct("forecast_id", parse_time_text(F.col("generated_at")).alias("generated_at_ts")),
-                 evaluation.newest_first(F.col("generated_at"), F.col("forecast_id"))).alias("b"),
-        F.count(F.lit(1)).alias("runs"))
-    rows = best.select("area_id", "target_date", "b.forecast_id", "b.generated_at_ts", "runs")
-    _run(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{base}/log"))
+    keys = ["area_id", "target_date"]
+
+    def best(rows: DataFrame, runs) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.min_by(F.struct("forecast_id", "generated_at"),
+                     evaluation.newest_first(F.col("generated_at"), F.col("forecast_id"))).alias("b"), runs.alias("runs")
+        ).select(*keys, "b.forecast_id", "b.generated_at", "runs")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _write_share(best(batch, F.count(F.lit(1))), batch_id, f"{base}/runs")
+
+    _run(stream_table(spark, tables_dir, "forecast_runs", files_per_batch).writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    log_df = _read_or_empty(spark, f"{base}/log", "area_id long, target_date date, forecast_id string, "
-                                                  "generated_at_ts timestamp, runs long, batch_id int")
-    return latest_per_key(log_df, ["area_id", "target_date"]).select(
-        "area_id", "target_date", "forecast_id", "generated_at_ts", "runs")
+    shares = _read_shares(spark, f"{base}/runs", "area_id long, target_date date, forecast_id string, generated_at string, "
+                                                 "runs long, batch_id int")
+    return best(shares, F.sum("runs")).select(
+        *keys, "forecast_id", parse_time_text(F.col("generated_at")).alias("generated_at_ts"), "runs")
 
 
 # ---------------------------------------------------------------- evaluation
@@ -164,13 +174,13 @@ _EVAL_SCHEMA = ("forecast_id string, area_id long, target_date date, status stri
                 "matched_hours long, mae_mw double, rmse_mw double, mape_percent double, bias_mw double, batch_id int")
 
 
-def evaluate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Evaluate each stored forecast once, as soon as arriving actual-load payloads complete it.
 
     Per micro-batch: parse the new payloads, keep their entries for area-days
-    with forecasts still pending, re-evaluate the pending forecasts against
-    all kept entries (last fetch wins), and append the ready ones. Forecasts
-    already evaluated are never evaluated again; incomplete ones wait.
+    with forecasts still pending, evaluate the pending forecasts against all
+    kept entries of these days (last fetch wins), and append the ready ones.
+    Forecasts already evaluated are never evaluated again; incomplete ones wait.
     """
     use_utc(spark)
     t = Tables(spark, tables_dir)
@@ -181,76 +191,50 @@ def evaluate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        done = _read_or_empty(session, evals_path, _EVAL_SCHEMA).where(F.col("batch_id") != batch_id)
+        done = _read_shares(session, evals_path, _EVAL_SCHEMA).where(F.col("batch_id") < batch_id)
         pending = stored.join(done.select("forecast_id"), "forecast_id", "left_anti")
         pending_days = pending.select("area_id", "Date").distinct()
-        fresh = payloads.actual_entries(batch, areas).join(pending_days, ["area_id", "Date"], "left_semi")
-        (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(entries_path))
-        kept = session.read.parquet(entries_path).where(F.col("batch_id") <= batch_id)
-        actuals = payloads.last_entry_wins(kept)
+        _write_share(payloads.actual_entries(batch, areas).join(pending_days, ["area_id", "Date"], "left_semi"),
+                     batch_id, entries_path)
+        kept = (_read_shares(session, entries_path, _ENTRY_SCHEMA).where(F.col("batch_id") <= batch_id)
+                .join(pending_days, ["area_id", "Date"], "left_semi"))
         pending_runs = runs.join(pending.select("forecast_id").distinct(), "forecast_id", "left_semi")
-        ready = evaluation.evaluate(pending_runs, pending, actuals).where(F.col("status") == "ready")
-        (ready.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(evals_path))
+        ready = evaluation.evaluate(pending_runs, pending, payloads.last_entry_wins(kept)).where(F.col("status") == "ready")
+        _write_share(ready, batch_id, evals_path)
 
-    payload_stream = stream_table(spark, tables_dir, "actual_payloads")
-    _run(payload_stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    out = _read_or_empty(spark, evals_path, _EVAL_SCHEMA)
-    return out.select(*evaluation.EVALUATION_COLUMNS)
+    _run(stream_table(spark, tables_dir, "actual_payloads", files_per_batch).writeStream.foreachBatch(process)
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    return _read_shares(spark, evals_path, _EVAL_SCHEMA).select(*evaluation.EVALUATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- request scoring
 
-def pooled_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The single online model: robust scaler and ridge fitted on the train rows of all areas together."""
-    rows = readings_jobs._split_features(spark, tables_dir).where(F.col("split") == "train")
-    pooled = rows.withColumn("area_id", F.lit(0).cast("long"))
-    scaler = features.robust_scaler_fit(pooled)
-    arrays = pooled.select("area_id", features.feature_array().alias("features"), F.col("System_Load").alias("label"))
-    fit = models.fit_linear(features.apply_scaler(arrays, scaler), "scaled", "label", models.FEATURE_COUNT, "ridge")
-    return scaler, fit
+_SCORED = ("event_id long, Date date, Hr_End int, Dry_Bulb double, Dew_Point double, predicted_mw double, "
+           "model_version string, model_alias string")
 
 
-def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score prediction requests arriving in the request log; invalid requests go to a side sink.
+def score_requests_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Score prediction requests arriving in the request log with the saved champion model.
 
-    Returns the scored requests (event_id, request fields, predicted_mw rounded
-    to 0.01 MW); rejected requests with their reason are written beside them.
+    Returns each scored request once, with the model's version and alias;
+    rejected requests are written beside them with their reason.
     """
     use_utc(spark)
     base = job_dir(spark, "score_requests", tables_dir)
-    scaler, fit = pooled_model(spark, tables_dir)
-    scaler, fit = scaler.cache(), fit.cache()
-    requests = (stream_table(spark, tables_dir, "request_log").where(F.col("body").isNotNull())
-                .withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"]))
-    judged = telemetry.judge_prediction_bodies(requests)
+    model = deployed.service_model(Tables(spark, tables_dir))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(F.col("accepted")).withColumn("area_id", F.lit(0).cast("long"))
-        cal = features.add_calendar_features(ok, features.holiday_calendar(ok))
-        feats = features.add_feature_columns(cal).withColumn("features", features.feature_array())
-        scored = features.apply_scaler(feats, scaler).join(fit.select("area_id", "intercept", "coefficients"),
-                                                           "area_id")
-        out = scored.select("event_id", "Date", "Hr_End", "Dry_Bulb", "Dew_Point", F.round(
-            models.linear_prediction(F.col("scaled"), F.col("coefficients"), F.col("intercept")), 2)
-            .alias("predicted_mw"))
-        _batch_writer(f"{base}/scored")(out, batch_id)
-        _batch_writer(f"{base}/rejected")(batch.where(~F.col("accepted")).select("event_id", "reason"), batch_id)
+        new = _store_new_events(batch.where(F.col("body").isNotNull()), batch_id, f"{base}/events")
+        judged = telemetry.judge_prediction_bodies(new)
+        _write_share(deployed.answer_requests(judged, model), batch_id, f"{base}/scored")
+        _write_share(judged.where("not accepted").select("event_id", "reason"), batch_id, f"{base}/rejected")
 
-    try:
-        _run(judged.writeStream.foreachBatch(process).option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    finally:
-        scaler.unpersist()
-        fit.unpersist()
-    return _read_or_empty(spark, f"{base}/scored", "event_id long, Date date, Hr_End int, Dry_Bulb double, "
-                                                   "Dew_Point double, predicted_mw double, batch_id int").drop("batch_id")
+    _run(stream_table(spark, tables_dir, "request_log", files_per_batch).writeStream.foreachBatch(process)
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    return _read_shares(spark, f"{base}/scored", f"{_SCORED}, batch_id int").drop("batch_id")
 
 
 def score_requests_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side output of ``score_requests_stream``: rejected requests with their reason."""
     base = job_dir(spark, "score_requests", tables_dir)
-    return _read_or_empty(spark, f"{base}/rejected", "event_id long, reason string, batch_id int").drop("batch_id")
-
+    return _read_shares(spark, f"{base}/rejected", "event_id long, reason string, batch_id int").drop("batch_id")
