@@ -178,7 +178,9 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
             a, b = _links(own, np.cumsum(new), max_distance)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-    keys = prints.mapInArrow(expand, "key long, fingerprint long")
+    # About a hundred keys come from each fingerprint, so the few files of these are dealt to all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = prints.repartition(tasks, "fingerprint").mapInArrow(expand, "key long, fingerprint long")
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
     dealt = (keys.join(shared, "key").withColumn("blocks", blocks)
