@@ -77,6 +77,13 @@ def feature_array(prefix: str = "", variant: str = "model") -> Column:
     return F.array(*[F.col(prefix + c).cast("double") for c in names])
 
 
+def coarse_feature_array() -> Column:
+    """The twelve features in model order, with both temperatures rounded to whole degrees."""
+    t, d = F.round("Dry_Bulb"), F.round("Dew_Point")
+    rounded = {"Dry_Bulb": t, "Dew_Point": d, **thermal_terms(t, d)}
+    return F.array(*[rounded.get(c, F.col(c)).cast("double") for c in FEATURES])
+
+
 def feature_matrix(calendar_rows: DataFrame) -> DataFrame:
     """Per row: area_id, Date, Hr_End, the twelve features as an array and the load label."""
     return add_feature_columns(calendar_rows).select(

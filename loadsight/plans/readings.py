@@ -43,7 +43,7 @@ def _scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _split_features(spark, tables_dir)
     scaler = features.robust_scaler_fit(rows.where(F.col("split") == "train"))
     with_array = rows.select("area_id", "ordinal", "split", features.feature_array().alias("features"),
-                             F.col("System_Load").alias("label"))
+                             features.coarse_feature_array().alias("cell"), F.col("System_Load").alias("label"))
     return features.apply_scaler(with_array, scaler)
 
 
