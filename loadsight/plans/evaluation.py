@@ -6,12 +6,15 @@ Each public function takes (spark, tables_dir) and returns a lazy DataFrame;
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.operators import evaluation, forecasts
 from loadsight.plans import forecasts as forecast_jobs
-from loadsight.session import use_utc
+from loadsight.session import use_utc, work_root, written_once
 from loadsight.sources import evaluation_store, payloads
 from loadsight.sources.tables import Tables
 
@@ -180,6 +183,45 @@ def record_evaluations(spark: SparkSession, tables_dir: str, store_dir: str) ->
     return evaluation_store.append_evaluations(_evaluated(_t(spark, tables_dir)), store_dir)
 
 
+EVALUATION_BACKFILL_SQL = f"""
+SELECT forecast_id, target_date, CASE WHEN status = 'ready' THEN 'appended' ELSE 'not_ready' END AS outcome,
+  CASE WHEN status = 'ready' THEN matched_hours END AS matched_hours, mae_mw, rmse_mw, mape_percent, bias_mw
+FROM ({EVALUATE_FORECASTS_SQL})
+"""
+
+EVALUATION_METRICS = ["matched_hours", "mae_mw", "rmse_mw", "mape_percent", "bias_mw"]
+
+
+def evaluation_backfill(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
+                        last: dt.date | None = None, store_dir: str | None = None) -> DataFrame:
+    """Evaluate the forecasts for target dates from ``first`` to ``last`` and store the new complete ones.
+
+    ``store_dir`` holds the evaluations table (default: a new one). A forecast is
+    'skipped' when the table already had it, 'appended' when it was added now,
+    and 'not_ready' when its actual load is incomplete: a later run tries it again.
+    Skipped forecasts keep the metrics that were stored.
+    """
+    t = _t(spark, tables_dir)
+    store_dir = store_dir or f"{work_root(spark)}/evaluations-{uuid.uuid4().hex}"
+    chosen = _evaluated(t)
+    if first is not None:
+        chosen = chosen.where(F.col("target_date") >= F.lit(first))
+    if last is not None:
+        chosen = chosen.where(F.col("target_date") <= F.lit(last))
+    runs = t.forecast_runs.select("forecast_id", "origin_date", "model_version", "generated_at")
+    chosen = written_once(chosen.join(runs, "forecast_id").select(
+        "forecast_id", "origin_date", "target_date", "model_version", "generated_at",
+        F.current_timestamp().alias("evaluated_at"), *EVALUATION_METRICS, "status"), "evaluated")
+
+    before = evaluation_store.read_evaluations(spark, store_dir)
+    known = evaluation_store.append_evaluations(chosen, store_dir).withColumn("outcome", F.lit("appended"))
+    if before is not None:
+        known = known.unionByName(before.withColumn("outcome", F.lit("skipped")))
+    return chosen.select("forecast_id", "target_date").join(
+        known.select("forecast_id", "outcome", *EVALUATION_METRICS), "forecast_id", "left").select(
+        "forecast_id", "target_date", F.coalesce("outcome", F.lit("not_ready")).alias("outcome"), *EVALUATION_METRICS)
+
+
 EVALUATION_ROWS_WIDE_SQL = f"""
 SELECT forecast_id, area_id, Date, Hr_End, Predicted_Load_MW, Actual_Load_MW,
   Predicted_Load_MW - Actual_Load_MW AS error_mw, abs(Predicted_Load_MW - Actual_Load_MW) AS abs_error_mw,

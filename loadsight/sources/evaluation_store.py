@@ -36,7 +36,7 @@ def append_evaluations(evaluated: DataFrame, store_dir: str) -> DataFrame:
     spark = evaluated.sparkSession
     write_id = uuid.uuid4().hex
     stored = read_evaluations(spark, store_dir)
-    ready = evaluated.where(F.col("status") == "ready")
+    ready = evaluated.where(F.col("status") == "ready").drop("status")
     new = ready if stored is None else ready.join(stored.select("forecast_id"), "forecast_id", "left_anti")
     new.withColumn("write_id", F.lit(write_id)).write.mode("append").parquet(f"{store_dir}/rows")
     spark.createDataFrame([(write_id,)], "write_id string").write.mode("append").parquet(f"{store_dir}/commits")
