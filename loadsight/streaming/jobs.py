@@ -33,7 +33,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(tables_dir, name))
+    # Spark streams a plain path only if it is a folder; a pattern that matches just this path may also be one file.
+    folder, _, last = table_path(tables_dir, name).rpartition("/")
+    return reader.parquet(f"{folder}/[{last[0]}]{last[1:]}")
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
