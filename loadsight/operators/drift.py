@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsight.operators.ordering import exact_quantiles, running_totals
+from loadsight.session import written_once
 
 DRIFT_FEATURES = ["Dry_Bulb", "Dew_Point", "System_Load"]
 RECENT_DAYS = 30
+RECENT_FORECAST_DAYS = 7
+PREDICTION, RESIDUAL = "prediction", "residual"
 PSI_DRIFT_THRESHOLD = 0.2
 # Share that replaces an empty bin so the logarithm stays finite.
 EMPTY_BIN_SHARE = 0.0001
@@ -31,17 +34,26 @@ def reference_and_current(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Both as long tables (area_id, feature, x).
     """
-    last = split_rows.groupBy("area_id").agg(F.max("Date").alias("_last"))
+    last = written_once(split_rows.groupBy("area_id").agg(F.max("Date").alias("_last")), "last-days")
     recent = (split_rows.join(last, "area_id")
               .where(F.col("Date") > F.date_sub(F.col("_last"), RECENT_DAYS)))
     return _long(split_rows.where(F.col("split") == "train")), _long(recent)
 
 
+def earlier_and_latest(values: DataFrame, days: int = RECENT_FORECAST_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Split dated values (area_id, feature, Date, x) at each area's and feature's last ``days`` days."""
+    keys = ["area_id", "feature"]
+    last = written_once(values.groupBy(*keys).agg(F.max("Date").alias("_last")), "last-days")
+    dated = values.join(last, keys)
+    recent = F.col("Date") > F.date_sub(F.col("_last"), days)
+    return dated.where(~recent).select(*keys, "x"), dated.where(recent).select(*keys, "x")
+
+
 def psi(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """PSI over ten bins cut at the reference deciles; drifted when above 0.2."""
     keys = ["area_id", "feature"]
-    edges = exact_quantiles(ref, keys, "x", DECILES).select(
-        *keys, F.array(*[F.col(k) for k in DECILES]).alias("_edges"))
+    edges = written_once(exact_quantiles(ref, keys, "x", DECILES).select(
+        *keys, F.array(*[F.col(k) for k in DECILES]).alias("_edges")), "bin-edges")
     both = (ref.withColumn("_side", F.lit("r")).unionByName(cur.withColumn("_side", F.lit("c")))
             .join(edges, keys))
     binned = both.withColumn("bin", F.size(F.filter("_edges", lambda e: e < F.col("x"))) + 1)
@@ -75,3 +87,25 @@ def ks(ref: DataFrame, cur: DataFrame) -> DataFrame:
     return (gaps.groupBy(*keys).agg(F.first("n_ref").cast("long").alias("n_ref"),
                                     F.first("n_cur").cast("long").alias("n_cur"), F.max("gap").alias("ks"))
             .where((F.col("n_ref") > 0) & (F.col("n_cur") > 0)))
+
+
+def area_verdicts(areas: DataFrame, psi_rows: DataFrame) -> DataFrame:
+    """One row per area from ``psi`` rows of readings, predictions and residuals; no data means no drift."""
+    reading = F.col("feature").isin(DRIFT_FEATURES)
+
+    def of(feature: str):
+        return F.max(F.when(F.col("feature") == feature, F.col("psi")))
+
+    per_area = psi_rows.groupBy("area_id").agg(
+        F.count_if(reading).alias("_features"), F.count_if(reading & F.col("drifted")).alias("_drifted"),
+        of(PREDICTION).alias("prediction_psi"), of(RESIDUAL).alias("residual_psi"))
+    drifted = F.coalesce("_drifted", F.lit(0))
+
+    def above(column: str):
+        return F.coalesce(F.col(column) > PSI_DRIFT_THRESHOLD, F.lit(False))
+
+    return areas.select("area_id").join(per_area, "area_id", "left").select(
+        "area_id", drifted.alias("drifted_features"),
+        F.when(F.col("_features") > 0, F.col("_drifted") / F.col("_features")).alias("drift_share"),
+        (drifted > 0).alias("data_drift"), "prediction_psi", above("prediction_psi").alias("prediction_drift"),
+        "residual_psi", above("residual_psi").alias("residual_drift"))

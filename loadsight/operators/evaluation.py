@@ -15,6 +15,7 @@ from loadsight.functions.hours import parse_time_text
 from loadsight.operators.forecasts import not_finite
 from loadsight.operators.ordering import exact_quantiles, running_totals
 from loadsight.operators.readings import equal_width_histogram
+from loadsight.session import written_once
 
 # Smallest positive double step, the guard against dividing by a zero actual.
 MAPE_EPSILON = 2.220446049250313e-16
@@ -175,7 +176,7 @@ def area_mae(rows: DataFrame) -> DataFrame:
 def prediction_interval(runs: DataFrame, hourly: DataFrame, rows: DataFrame) -> DataFrame:
     """Each stored forecast hour with prediction -/+ its area's mean absolute error."""
     fc = hourly.join(runs.select("forecast_id"), "forecast_id", "left_semi")
-    joined = fc.join(area_mae(rows), "area_id")
+    joined = fc.join(written_once(area_mae(rows), "area-errors"), "area_id")
     p = F.col("Predicted_Load_MW")
     return joined.select("forecast_id", "Hr_End", p, (p - F.col("area_mae")).alias("lower_mw"),
                          (p + F.col("area_mae")).alias("upper_mw"))
@@ -299,3 +300,41 @@ def residual_monitor(rows: DataFrame) -> DataFrame:
     return agg.select("area_id", "Date", "n", "mean_residual", "median_residual", "std_residual",
                       F.col("_p")[0].alias("p90_abs_error"), F.col("_p")[1].alias("p95_abs_error"),
                       F.col("mean_residual").alias("bias_mw"))
+
+
+def baseline_skill(hours: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Per area and day: mean absolute error of the forecasts and of the baseline, and the skill 1 - their ratio.
+
+    ``hours`` are evaluation rows with calendar columns. Hours whose group has no
+    baseline are left out of both errors; the skill is null when the baseline
+    is exact.
+    """
+    key = ["area_id", "DayOfWeek", "Hr_End", "Is_Holiday"]
+    agg = hours.join(baseline.select(*key, "mean_load"), key).groupBy("area_id", "Date").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("abs_error_mw").alias("forecast_mae_mw"),
+        F.avg(F.abs(F.col("mean_load") - F.col("Actual_Load_MW"))).alias("baseline_mae_mw"))
+    return agg.withColumn("skill", F.when(F.col("baseline_mae_mw") != 0,
+                                          1.0 - F.col("forecast_mae_mw") / F.col("baseline_mae_mw")))
+
+
+def regional_accuracy(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per region and day: accuracy and peaks of predicted and actual load summed over its areas.
+
+    ``rows`` are the evaluation rows of one forecast per area and day; an hour
+    that a forecast repeats counts once, with its mean prediction. Sums per
+    region and hour combine before the shuffle, so a large region costs no more
+    than a small one.
+    """
+    p, a = F.col("Predicted_Load_MW"), F.col("Actual_Load_MW")
+    hourly = rows.groupBy("forecast_id", "area_id", "Date", "Hr_End").agg(F.avg(p).alias("p"), F.avg(a).alias("a"))
+    # One row of each area and day carries the count of areas, so the rows are read once.
+    first = F.row_number().over(Window.partitionBy("area_id", "Date").orderBy("Hr_End", "forecast_id")) == 1
+    summed = (hourly.withColumn("first", first.cast("int")).join(areas.select("area_id", "region"), "area_id")
+              .groupBy("region", "Date", "Hr_End")
+              .agg(F.sum("p").alias("p"), F.sum("a").alias("a"), F.sum("first").alias("areas")))
+    p, a, h = F.col("p"), F.col("a"), F.col("Hr_End")
+    return summed.groupBy("region", "Date").agg(
+        F.sum("areas").alias("areas"), F.count(F.lit(1)).alias("hours"), F.avg(F.abs(p - a)).alias("mae_mw"),
+        F.avg(p - a).alias("bias_mw"), (100.0 * F.avg(F.when(a != 0, F.abs(p - a) / F.abs(a)))).alias("mape_percent"),
+        F.max(p).alias("predicted_peak_mw"), F.max_by(h, F.struct(p, -h)).alias("predicted_peak_hour"),
+        F.max(a).alias("actual_peak_mw"), F.max_by(h, F.struct(a, -h)).alias("actual_peak_hour"))

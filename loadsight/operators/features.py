@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsight.functions.calendar import cyclic, holiday_rows
+from loadsight.session import written_once
 
 # Base temperature (°F) for cooling and heating degree hours.
 DEGREE_HOUR_BASE_F = 65.0
@@ -122,9 +123,10 @@ def scaler_arrays(scaler: DataFrame) -> DataFrame:
 def apply_scaler(rows: DataFrame, scaler: DataFrame, features_col: str = "features") -> DataFrame:
     """Add ``scaled`` = (x - median) / scale per feature, with the area's fitted scaler.
 
-    The scaler has one row per area (12 medians and scales), so the join side is tiny.
+    The scaler has one row per area (12 medians and scales). It is stored first, so Spark
+    knows its size: up to the broadcast threshold the rows are joined where they are.
     """
-    arrays = scaler_arrays(scaler)
+    arrays = written_once(scaler_arrays(scaler), "scalers")
     joined = rows.join(arrays, "area_id")
     scaled = F.transform(F.col(features_col),
                          lambda x, i: (x - F.element_at("_median", i + 1)) / F.element_at("_scale", i + 1))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadsight.functions.hours import hour_ending_digits
+from loadsight.session import written_once
 
 # Columns a landed yearly file may carry, in the fixed order they are kept.
 ALLOWED_COLUMNS = ["Date", "Hr_End", "Dry_Bulb", "Dew_Point", "System_Load"]
@@ -139,7 +140,7 @@ def equal_width_histogram(df: DataFrame, group_cols: list[str], value_col: str,
     per-group min/max table is joined back, so no group is gathered.
     """
     vals = df.select(*group_cols, F.col(value_col).alias("_x")).where(F.col("_x").isNotNull())
-    bounds = vals.groupBy(*group_cols).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    bounds = written_once(vals.groupBy(*group_cols).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")), "value-bounds")
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     binned = vals.join(bounds, group_cols).select(
         *group_cols,

@@ -138,7 +138,16 @@ def registry_status(events: DataFrame) -> DataFrame:
         "model_name", "versions", "latest_version", "champion_version", "challenger_version")
 
 
-def log_run(runs: DataFrame, id_cols: list[str], metric_cols: list[str]) -> DataFrame:
-    """Wide run records to the tidy run log (one row per run and metric); null metrics are skipped."""
-    long = runs.unpivot(id_cols, metric_cols, "metric", "value")
-    return long.where(F.col("value").isNotNull()).withColumn("logged_at", F.current_timestamp())
+def log_entries(runs: DataFrame, tags: dict[str, Column], params: list[str], metrics: list[str]) -> DataFrame:
+    """Wide run records as log entries, one row per tag, parameter and metric; null metrics are left out."""
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def entry(kind: str, name: str, text: Column, number: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), text.alias("text_value"),
+                        number.alias("metric_value"))
+
+    entries = [entry("tag", name, value.cast("string"), no_number) for name, value in tags.items()]
+    entries += [entry("param", name, F.col(name).cast("string"), no_number) for name in params]
+    entries += [entry("metric", name, no_text, F.col(name).cast("double")) for name in metrics]
+    return runs.select("forecast_id", "tracking_run_id", F.inline(F.array(*entries))).where(
+        (F.col("kind") != "metric") | F.col("metric_value").isNotNull())

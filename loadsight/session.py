@@ -72,7 +72,12 @@ def work_root(spark: SparkSession) -> str:
 
 
 def written_once(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, so that every later use sees the same rows."""
+    """Write ``df`` to the shared folder and read it back, so that every later use sees the same rows.
+
+    Spark also knows the size of the stored table: a table with one row per area is
+    broadcast while it is below ``spark.sql.autoBroadcastJoinThreshold``, and the large
+    side of the join is not shuffled on a few hot keys. A larger one is joined by shuffle.
+    """
     path = f"{work_root(df.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
