@@ -20,10 +20,10 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsight.llm.common import new_folder, stored
+from loadsight.llm.common import new_folder
 from loadsight.sources.tables import table_path
 
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 20
 SPLIT_BYTES = 32 << 20  # of an archive, read by one task
@@ -46,7 +46,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
     smallest id is a response, and the others are revisits that refer to it
-    and hold no payload. Null payloads count as empty; a page without an id is
+    and hold the HTTP header but no payload. Null payloads count as empty; a page without an id is
     always a response. An empty table gives archives without records.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.regexp_replace(F.coalesce(url_column, F.lit("")), r"[\r\n]", "").alias("url"),
@@ -60,7 +60,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     def name(value: Column) -> Column:
         return F.concat(F.lit("<urn:page:"), F.coalesce(value.cast("string"), F.lit("")), F.lit(":"), F.col("digest"), F.lit(">"))
 
-    block = F.concat(F.lit(HTTP_HEAD), F.when(revisit, F.lit("")).otherwise(F.col("payload")))
+    block = F.concat(F.lit(HTTP_HEAD), F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"), F.when(revisit, F.lit("")).otherwise(F.col("payload")))
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
@@ -157,26 +157,41 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{target}/index")
 
 
+def _stated_size(http_head: bytes) -> int | None:
+    """The payload's size by an HTTP header; None where it tells none."""
+    found = re.search(rb"(?im)^content-length:[ \t]*(\d+)", http_head)
+    return int(found[1]) if found else None
+
+
 def read_records(index: DataFrame) -> DataFrame:
-    """Fetch records by offset: id, type, referred record and ``payload`` (binary; null for revisits)."""
+    """Fetch records by offset: id, type, referred record, ``payload`` (binary), ``payload_bytes`` and ``payload_digest``.
+
+    A revisit has no payload. Its size and digest are those that the record
+    states for the payload it stands for, so it can be read without the record
+    that it refers to. The digest of a response is the stated one too.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, file = None, None
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
-                part, payloads = batch.slice(start, 200), []
+                part, payloads, sizes = batch.slice(start, 200), [], []
                 for kind, archive, offset, length in zip(*(part[x].to_pylist() for x in ("record_type", "archive", "offset", "length"))):
                     if archive != name:
                         store, path = _open_store(archive)
                         name, file = archive, store.open_input_file(path)
                     record = gzip.decompress(file.read_at(length, offset))
-                    payloads.append(None if kind == "revisit" else record[:-4].split(b"\r\n\r\n", 2)[2])
-                yield pa.RecordBatch.from_arrays([*(part[x] for x in ("record_id", "record_type", "refers_to")),
-                                                  pa.array(payloads, pa.binary())],
-                                                 names=["record_id", "record_type", "refers_to", "payload"])
+                    _, http_head, payload, *_ = [*record[:-4].split(b"\r\n\r\n", 2), b"", b""]
+                    payloads.append(None if kind == "revisit" else payload)
+                    sizes.append(_stated_size(http_head) if kind == "revisit" else len(payload))
+                yield pa.RecordBatch.from_arrays([*(part[x] for x in ("record_id", "record_type", "refers_to", "payload_digest")),
+                                                  pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64())],
+                                                 names=["record_id", "record_type", "refers_to", "payload_digest", "payload",
+                                                        "payload_bytes"])
 
     split = F.floor(F.col("offset") / SPLIT_BYTES)
     return (index.repartition("archive", split).sortWithinPartitions("archive", "offset")
-            .mapInArrow(run, "record_id string, record_type string, refers_to string, payload binary"))
+            .mapInArrow(run, "record_id string, record_type string, refers_to string, payload_digest string, payload binary, "
+                             "payload_bytes long"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,15 +199,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "warc")
     write_archives(spark.read.parquet(table_path(tables_dir, "pages")), f"{folder}/monolithic")
     found = read_records(normalise(spark, f"{folder}/monolithic", f"{folder}/records"))
-    found = stored(found.select("record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                                base32_sha1(F.col("payload")).alias("payload_digest")), "archived-records")
-    originals = (found.where("record_type = 'response'").dropDuplicates(["record_id"])
-                 .select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("first_bytes"),
-                         F.col("payload_digest").alias("first_digest")))
 
     def page(name: str) -> Column:
         return F.nullif(F.split(name, ":")[2], F.lit("")).cast("long")
 
-    return found.join(originals, "refers_to", "left").select(
-        page("record_id").alias("page_id"), F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "first_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+    stated = F.replace(F.col("payload_digest"), F.lit("sha1:"), F.lit(""))
+    return found.select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(base32_sha1(F.col("payload")), stated).alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"))
