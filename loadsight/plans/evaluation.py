@@ -118,8 +118,12 @@ WHERE payload_id NOT IN (SELECT payload_id FROM ({PARSE_WEATHER_HOURS_SQL})
 
 
 def weather_to_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inference batches (Date, hour ending, temperatures) from accepted weather payloads."""
-    return payloads.weather_to_inference(payloads.parse_weather_hours(_t(spark, tables_dir).weather_payloads))
+    """Inference batches (Date, hour ending, temperatures) from accepted weather payloads.
+
+    The rows of a batch stand together, in order of date and hour ending.
+    """
+    rows = payloads.weather_to_inference(payloads.parse_weather_hours(_t(spark, tables_dir).weather_payloads))
+    return rows.repartition("payload_id").sortWithinPartitions("payload_id", "Date", "Hr_End")
 
 
 def weather_inference_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

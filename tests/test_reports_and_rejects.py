@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loadsight.operators import evaluation, forecasts, readings, telemetry
+from loadsight.plans import evaluation as evaluation_jobs
+from loadsight.plans import forecasts as forecast_jobs
 from loadsight.plans import readings as reading_jobs
 from loadsight.plans import training
 from loadsight.sources import forecast_store, landing, payloads
@@ -53,6 +55,21 @@ def test_weather_batches_with_nulls_are_rejected_whole(spark):
     assert [r["payload_id"] for r in payloads.weather_to_inference(hours).collect()] == [1]
 
 
+def test_inference_batches_stand_together_in_order_of_hours(spark):
+    rows = [(r["payload_id"], r["Date"], r["Hr_End"]) for r in evaluation_jobs.weather_to_inference(spark, tables_dir("sf0.001")).collect()]
+    changes = sum(a[0] != b[0] for a, b in zip(rows, rows[1:]))
+    assert changes == len({r[0] for r in rows}) - 1
+    assert all(a[0] != b[0] or a[1:] <= b[1:] for a, b in zip(rows, rows[1:]))
+
+
+def test_one_run_is_looked_up_by_its_id(spark):
+    folder = tables_dir("sf0.001")
+    every = forecast_jobs.forecast_run_summary(spark, folder).select("forecast_id", "peak_load_mw").collect()
+    found = forecast_jobs.run_lookup(spark, folder, every[3]["forecast_id"]).collect()
+    assert [(r["forecast_id"], r["peak_load_mw"]) for r in found] == [tuple(every[3])]
+    assert forecast_jobs.run_lookup(spark, folder, "no-such-forecast").count() == 0
+
+
 def test_columns_outside_the_allowed_list_are_dropped_and_new_ones_filled(spark):
     raw = landing.read_years(spark, [f"{tables_dir('sf0.001')}/load_readings.parquet"])
     kept, dropped = readings.purge_leakage(raw)
