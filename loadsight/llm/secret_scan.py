@@ -37,11 +37,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
 )
+# A private key runs to its END line. Where that is missing, it takes the armour headers and base64 lines that follow,
+# also with line breaks that are escaped, quoted or lost.
+KEY_LINE = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+KEY_BREAK = r"""(?:\s|\\[nr]|[>#*|"',])"""
+KEY_HEADER = (r"(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):"
+              r"(?:[\x20\t]+(?!\S*-----|[A-Za-z0-9+/=]{40})[^\s\\]+)*+")
+KEY_TAIL = r"""[A-Za-z0-9+/]+(?:={1,2}(?![^\s\\"',])|(?=[\x20\t]*(?:[\r\n\\"']|\Z)))"""
+PRIVATE_KEY = (rf"-----BEGIN {KEY_LINE}(?:(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END {KEY_LINE}"
+               rf"|(?:{KEY_BREAK}++{KEY_HEADER})*+(?:{KEY_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{KEY_BREAK}++{KEY_TAIL})?|)")
 TOKEN_RULES = (
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("url_password", r"://[^\s/:@]{1,100}:[^\s/:@]{3,100}@"),
 )

@@ -58,6 +58,22 @@ def test_redacted_texts_hold_no_secret(spark):
     assert secret_scan.redact_secrets(docs.limit(0)).count() == 0
 
 
+def test_private_keys_go_with_their_body(spark):
+    rng = random.Random(3)  # the keys are made up for the test
+    lines = ["".join(rng.choices("ABCxyz019+/", k=64)) for _ in range(5)] + ["Qx9/abc="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    keys = [gap.join([begin, *more, *lines, *last]) for gap in ("\n", "\r\n", "\\n", "\n> ", " ", "\n    ")
+            for more in ([], headers) for last in ([end], [])]
+    keys += ["".join([begin, *lines]), "\n".join([begin.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"), "Version: GnuPG v2", "", *lines])]
+    texts = [f"Before it.\n{key}\nAfter it, more prose." for key in keys]
+    texts += [f"A file with {begin} at its start is a key.", f"{begin}\n{lines[0]}\n\nProse between.\n{begin}\n{lines[1]}\n{end}\nAfter."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()]
+    assert clean[:-2] == ["Before it.\n[private_key]\nAfter it, more prose."] * len(keys)
+    assert clean[-2:] == ["A file with [private_key] at its start is a key.", "[private_key]\n\nProse between.\n[private_key]\nAfter."]
+
+
 def test_trigram_queries():
     assert secret_scan._leaves(secret_scan.trigram_query("[0-9a-f]{32,}")) == set()
     assert secret_scan._leaves(secret_scan.trigram_query("AKI[AB]x*")) == {b"aki", b"kia", b"kib"}
