@@ -52,7 +52,7 @@ TOKEN_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("private_key", PRIVATE_KEY),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_password", r"://[^\s/:@]{1,100}:[^\s/:@]{3,100}@"),
+    Rule("url_password", r"://[^\s/:@]*:[^\s/:@]{3,}@"),
 )
 RULES = BASE_RULES + TOKEN_RULES
 SPANS = "array<struct<kind:string,start:int,end:int>>"

@@ -74,6 +74,11 @@ def test_private_keys_go_with_their_body(spark):
     assert clean[-2:] == ["A file with [private_key] at its start is a key.", "[private_key]\n\nProse between.\n[private_key]\nAfter."]
 
 
+def test_url_passwords_of_any_length():
+    texts = [f"see https://{user}:{'p4' * size}@host/x" for user in ("", "me", "u" * 300) for size in (2, 51, 5000)]  # made up
+    assert [[x[0] for x in found if x[0] == "url_password"] for found in secret_scan.Scanner().spans(texts)] == [["url_password"]] * 9
+
+
 def test_trigram_queries():
     assert secret_scan._leaves(secret_scan.trigram_query("[0-9a-f]{32,}")) == set()
     assert secret_scan._leaves(secret_scan.trigram_query("AKI[AB]x*")) == {b"aki", b"kia", b"kib"}
