@@ -71,13 +71,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def common_words(counted: DataFrame) -> DataFrame:
     """Words of each text in lines that are common on its host: id, host, text_key, n_common_words.
 
-    Exact copies of a text count once. The document with the smallest id keeps
-    a common line, so that one of a group of like documents stays whole.
+    Exact copies of a text count once. Of the documents that pass the rules for
+    single texts, the one with the smallest id keeps a common line, so that one
+    of a group of like documents stays whole.
     """
-    texts = counted.groupBy("host", "text_key").agg(F.min("id").alias("id"), F.first("lines").alias("lines"))
+    texts = counted.groupBy("host", "text_key").agg(F.min("id").alias("id"), F.first("lines").alias("lines"),
+                                                     F.first("base_failed").alias("base_failed"))
     hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    lines = (texts.select("host", "id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-             .groupBy("host", "hash").agg(F.count("*").alias("holders"), F.min("id").alias("first_id"))
+    lines = (texts.select("host", F.when(~F.col("base_failed"), F.col("id")).alias("good_id"),
+                          F.explode(F.array_distinct("lines.hash")).alias("hash"))
+             .groupBy("host", "hash").agg(F.count("*").alias("holders"), F.min("good_id").alias("first_id"))
              .where(F.col("holders") > LINE_TEXTS))
     common = (lines.join(hosts, lines.host.eqNullSafe(hosts.host)).where(F.col("holders") > LINE_SHARE * F.col("texts"))
               .select(lines.host.alias("line_host"), F.col("hash").alias("line_hash"), "first_id"))
@@ -100,17 +103,17 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
-    counted = stored(text_counts(rows), "text-counts")
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    counted = stored(text_counts(rows), "text-counts").withColumn("base_failed", failed)
     lost = common_words(counted).select(F.col("id").alias("lost_id"), F.col("host").alias("lost_host"),
                                         F.col("text_key").alias("lost_key"), "n_common_words")
     same = (F.col("id").eqNullSafe(F.col("lost_id")) & F.col("host").eqNullSafe(F.col("lost_host"))
             & (F.col("text_key") == F.col("lost_key")))
     common = F.coalesce("n_common_words", F.lit(0))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (counted.drop("lines").join(lost, same, "left")
             .select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (~failed & (F.col("n_words") - common >= LEAST_LEFT * F.col("n_words"))).alias("kept"),
+                    "base_failed",
+                    (~F.col("base_failed") & (F.col("n_words") - common >= LEAST_LEFT * F.col("n_words"))).alias("kept"),
                     common.alias("n_common_words")))
 
 

@@ -57,6 +57,14 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_a_rejected_document_does_not_stand_for_its_group(spark):
+    notice = "\n".join(" ".join(f"notice{i}x{j}" for j in range(10)) for i in range(4))
+    rows = [(0, "shop", notice + "\n" + notice), (1, "shop", notice.split("\n")[0])]  # repeats itself; too short
+    rows += [(i, "shop", notice + f"\nnumber {i}") for i in range(2, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert [r.doc_id for r in quality.quality_verdicts(docs).where("kept").collect()] == [2]
+
+
 def test_copies_equal_plain_python_and_index_lasts(spark):
     texts = odd_texts() * 2 + ["a\tb", "a  b", " a b"]
     rows = [(i * 7 % 101, t) for i, t in enumerate(texts)]
