@@ -21,9 +21,14 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(chosen, docs.doc_id.eqNullSafe(chosen.kept_id), "left_semi")
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` renewed after a change of the texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return _only(docs, quality.quality_verdicts(docs).where("kept"))
+    """Drop documents that fail the quality rules, and the lines common on a host from the others."""
+    return _measured(quality.good_documents(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by the name of their kind."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _measured(secret_scan.redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,6 +65,20 @@ def test_a_rejected_document_does_not_stand_for_its_group(spark):
     assert [r.doc_id for r in quality.quality_verdicts(docs).where("kept").collect()] == [2]
 
 
+def test_common_lines_leave_the_texts(spark):
+    def own(i: int) -> str:
+        return " ".join(f"own{i}x{j}" for j in range(30))
+
+    rows = [(i, "shop", f"Home | Cart\n\n{own(i)}\n  HOME |  cart\r\nend {i}", i) for i in range(30)]
+    rows += [(50, "shop", rows[0][2], 50), (51, "other", rows[1][2], 51), (52, "shop", "Home | Cart", 52), (None, None, own(52), 53)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, id long")
+    clean = quality.good_documents(docs)
+    assert clean.columns == docs.columns
+    found = {r.id: r.text for r in clean.collect()}
+    whole = {0, 50, 51, 53}  # the first holder and its copy, another host, no host
+    assert found == {i: text if i in whole else f"\n{own(i)}\nend {i}" for _, _, text, i in rows if i != 52}
+
+
 def test_copies_equal_plain_python_and_index_lasts(spark):
     texts = odd_texts() * 2 + ["a\tb", "a  b", " a b"]
     rows = [(i * 7 % 101, t) for i, t in enumerate(texts)]
