@@ -43,6 +43,12 @@ THIS SOFTWARE IS PROVIDED BY <<any 12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRA
 THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
 """
 
+GPL = """GNU General Public License <<optional>>as published by the Free Software Foundation<</optional>>
+<<optional>>either<</optional>> """
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
 # Wording of common licenses and of the notices that refer to them.
 TEMPLATES = (
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -58,11 +64,10 @@ TEMPLATES = (
      hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("apache-2.0", "licensed under the Apache License, Version 2.0"),
     ("mit", "under the <<optional>>terms of the<</optional>> MIT License"),
-    ("gpl-2.0", "GNU General Public License <<optional>>as published by the Free Software Foundation<</optional>> version 2"),
-    ("gpl-3.0", "GNU General Public License <<optional>>as published by the Free Software Foundation<</optional>> version 3"),
-    ("cc-by-4.0", "under <<optional>>a<</optional>> CC BY 4.0"),
-    ("cc-by-nc-4.0", "under <<optional>>a<</optional>> CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "under <<optional>>a<</optional>> CC BY-SA 4.0"),
+    *((f"gpl-{n}.0", GPL + f"version {n}") for n in (2, 3)),
+    *((f"gpl-{n}.0", f"GNU General Public License v{n}") for n in (2, 3)),
+    *((f"cc-{code.lower()}-4.0", f"under <<optional>>a<</optional>> <<optional>>the<</optional>> {name} 4.0")
+      for code, full in CREATIVE_COMMONS.items() for name in (f"CC {code}", f"Creative Commons {full}")),
 )
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")  # letters and digits of ASCII, and all other characters

@@ -55,3 +55,20 @@ def test_license_texts_and_notices():
                "licensed under the GNU General Public License, version 3.": "gpl-3.0", "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0"}
     for text, label in notices.items():
         assert [x[0] for x in scanner.scan(f"Some prose. {text} More prose.")[2]] == [label]
+
+
+def test_standard_notices():
+    gpl = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+        version."""
+    only = """you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the
+        Free Software Foundation; version 2 of the License."""
+    older = gpl.replace("either version", "either\n# version")
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    notices = {gpl.format(3): "gpl-3.0", older.format(2): "gpl-2.0", only: "gpl-2.0",
+               creative.format("Attribution"): "cc-by-4.0", creative.format("Attribution-NonCommercial"): "cc-by-nc-4.0",
+               creative.format("Attribution-ShareAlike"): "cc-by-sa-4.0",
+               "licensed under the Creative Commons Attribution 4.0 International License": "cc-by-4.0"}
+    scanner = license_scan.LicenseScanner()
+    for text, label in notices.items():
+        assert [x[0] for x in scanner.scan(text)[2]] == [label]
