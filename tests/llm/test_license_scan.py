@@ -72,3 +72,12 @@ def test_standard_notices():
     scanner = license_scan.LicenseScanner()
     for text, label in notices.items():
         assert [x[0] for x in scanner.scan(text)[2]] == [label]
+
+
+def test_liability_clauses_are_mandatory():
+    scanner = license_scan.LicenseScanner()
+    for label in ("bsd-2-clause", "bsd-3-clause", "isc"):
+        text = re.sub("<<any 12?>>", "*", dict(license_scan.TEMPLATES)[label])
+        assert scanner.scan(text)[2] == [(label, 0, len(words_of(text)))]
+        assert not scanner.scan(text[:text.index("IN NO EVENT")])[2]
+        assert not scanner.scan(text.replace("IN NO EVENT", "IN ANY EVENT"))[2]
