@@ -9,6 +9,7 @@ be slightly out of order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,7 +139,8 @@ def registry_status(events: DataFrame) -> DataFrame:
         "model_name", "versions", "latest_version", "champion_version", "challenger_version")
 
 
-def log_entries(runs: DataFrame, tags: dict[str, Column], params: list[str], metrics: list[str]) -> DataFrame:
+def log_entries(runs: DataFrame, tags: dict[str, Column], params: list[str], metrics: list[str],
+                keys: Sequence[str] = ("forecast_id", "tracking_run_id")) -> DataFrame:
     """Wide run records as log entries, one row per tag, parameter and metric; null metrics are left out."""
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
 
@@ -149,5 +151,5 @@ def log_entries(runs: DataFrame, tags: dict[str, Column], params: list[str], met
     entries = [entry("tag", name, value.cast("string"), no_number) for name, value in tags.items()]
     entries += [entry("param", name, F.col(name).cast("string"), no_number) for name in params]
     entries += [entry("metric", name, no_text, F.col(name).cast("double")) for name in metrics]
-    return runs.select("forecast_id", "tracking_run_id", F.inline(F.array(*entries))).where(
+    return runs.select(*keys, F.inline(F.array(*entries))).where(
         (F.col("kind") != "metric") | F.col("metric_value").isNotNull())

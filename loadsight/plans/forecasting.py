@@ -21,14 +21,24 @@ from loadsight.functions.hours import iso_instant_text
 from loadsight.operators import forecasts, history, saved_models
 from loadsight.session import use_utc, work_root
 from loadsight.sources import forecast_store, payloads
+from loadsight.sources.model_registry import ModelRegistry
 from loadsight.sources.tables import Tables
 
 
-def saved_champions(t: Tables) -> DataFrame:
+def saved_champions(saved: ModelRegistry) -> DataFrame:
     """Per area: the saved model behind the champion alias, with its name, version and run id."""
-    models = saved_models.aliased_models(t.registry_events, t.model_artifacts).where(F.col("alias") == "champion")
-    return models.select("area_id", "model_name", F.col("version_label").alias("model_version"),
-                         F.col("run_id").alias("model_run_id"), *saved_models.MODEL_COLUMNS)
+    models = saved_models.aliased_models(saved.events, saved.models).where(F.col("alias") == "champion")
+    return models.select("area_id", "model_name", F.col("version_label").alias("model_version"), "run_id",
+                         *saved_models.MODEL_COLUMNS)
+
+
+def predict_hours(inference: DataFrame, saved: ModelRegistry) -> DataFrame:
+    """Predict inference hours with the saved model behind their area's champion alias.
+
+    Adds the model's name, version and run id. Batches with fewer predictions than hours are dropped.
+    """
+    predicted = saved_models.answer(inference, saved_champions(saved), "area_id", saved.trees)
+    return _count_checked(inference, predicted.withColumnRenamed("run_id", "model_run_id"))
 
 
 def _count_checked(inference: DataFrame, predicted: DataFrame) -> DataFrame:
@@ -39,19 +49,21 @@ def _count_checked(inference: DataFrame, predicted: DataFrame) -> DataFrame:
     return predicted.join(good, "payload_id", "left_semi")
 
 
-def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One prediction per inference hour of every accepted weather payload; short batches are dropped."""
+def batch_predict(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """One prediction per inference hour of every accepted weather payload; short batches are dropped.
+
+    ``registry_dir`` names the folder of models that were trained and registered since the stored ones.
+    """
     use_utc(spark)
     t = Tables(spark, tables_dir)
     inference = payloads.weather_to_inference(payloads.parse_weather_hours(t.weather_payloads))
-    predicted = _count_checked(inference, saved_models.answer(inference, saved_champions(t), "area_id"))
-    return predicted.select(
+    return predict_hours(inference, ModelRegistry(t, registry_dir)).select(
         "payload_id", "area_id", "target_date", "Date", "Hr_End", "Dry_Bulb", "Dew_Point", "Predicted_Load_MW",
         "model_name", "model_version")
 
 
-def build_forecasts(spark: SparkSession, tables_dir: str, today: dt.date = history.DEFAULT_TODAY
-                    ) -> tuple[DataFrame, DataFrame]:
+def build_forecasts(spark: SparkSession, tables_dir: str, today: dt.date = history.DEFAULT_TODAY,
+                    registry_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(hourly forecast rows, run records) for every plannable (area, origin) with accepted weather."""
     use_utc(spark)
     t = Tables(spark, tables_dir)
@@ -64,7 +76,7 @@ def build_forecasts(spark: SparkSession, tables_dir: str, today: dt.date = histo
                                                                ["area_id", "origin_date"], "left_semi")
               .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank"))
     inference = payloads.weather_to_inference(payloads.parse_weather_hours(chosen))
-    predicted = _count_checked(inference, saved_models.answer(inference, saved_champions(t), "area_id"))
+    predicted = predict_hours(inference, ModelRegistry(t, registry_dir))
     meta = chosen.select("payload_id", "origin_date", "weather_source", F.col("requested_at").alias("generated_at"))
     rows = predicted.join(meta, "payload_id")
     fid = F.concat(F.lit("fc_"), F.date_format("target_date", "yyyyMMdd"), F.lit("_"),
@@ -89,9 +101,9 @@ def run_records(hourly: DataFrame) -> DataFrame:
 
 
 def day_ahead_forecast_batch(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
-                             today: dt.date = history.DEFAULT_TODAY) -> DataFrame:
+                             today: dt.date = history.DEFAULT_TODAY, registry_dir: str | None = None) -> DataFrame:
     """Forecast every plannable (area, origin) at once, store new forecasts, return their run summaries."""
-    hourly, _ = build_forecasts(spark, tables_dir, today)
+    hourly, _ = build_forecasts(spark, tables_dir, today, registry_dir)
     folder_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     store = store_dir or f"{work_root(spark)}/forecast_store/{folder_key}"
     return forecast_store.store_forecasts(hourly, lambda rows: forecasts.run_summary(run_records(rows), rows), store)

@@ -11,21 +11,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException:
-        return None
+from loadsight.sources.tables import read_if_stored
 
 
 def read_evaluations(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """Committed evaluation rows (None before the first commit)."""
-    rows, commits = _read(spark, f"{store_dir}/rows"), _read(spark, f"{store_dir}/commits")
+    rows, commits = read_if_stored(spark, f"{store_dir}/rows"), read_if_stored(spark, f"{store_dir}/commits")
     if rows is None or commits is None:
         return None
     return rows.join(commits.select("write_id"), "write_id", "left_semi").drop("write_id")

@@ -12,17 +12,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException:
-        return None
+from loadsight.sources.tables import read_if_stored
 
 
 def evolve_schema(df: DataFrame, wanted: DataFrame | list[tuple[str, str]]) -> DataFrame:
@@ -51,12 +45,12 @@ def link_tracking(runs: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFra
 
 def read_runs(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """The stored run summaries (None before the first write)."""
-    return _read(spark, f"{store_dir}/runs")
+    return read_if_stored(spark, f"{store_dir}/runs")
 
 
 def read_hourly(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """Stored hourly rows of runs that have a summary row."""
-    hourly = _read(spark, f"{store_dir}/hourly")
+    hourly = read_if_stored(spark, f"{store_dir}/hourly")
     runs = read_runs(spark, store_dir)
     if hourly is None or runs is None:
         return None

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.operators.readings import ALLOWED_COLUMNS
-from loadsight.sources.tables import SCHEMAS
+from loadsight.sources.tables import SCHEMAS, read_if_stored
 
 REQUIRED_COLUMNS = ALLOWED_COLUMNS
 
@@ -28,13 +27,6 @@ def read_years(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(SCHEMAS["load_readings"]).parquet(*sorted(paths))
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def require_columns(columns: list[str]) -> None:
     """Raise an error that names the required columns which ``columns`` lacks."""
     missing = [c for c in REQUIRED_COLUMNS if c not in columns]
@@ -53,7 +45,7 @@ def file_report(raw: DataFrame) -> DataFrame:
 
 def landed_rows(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     """Rows of every landed file, exactly one copy per file."""
-    data, manifest = _read(spark, f"{landing_dir}/data"), _read(spark, f"{landing_dir}/manifest")
+    data, manifest = read_if_stored(spark, f"{landing_dir}/data"), read_if_stored(spark, f"{landing_dir}/manifest")
     if data is None or manifest is None:
         return None
     visible = data.join(manifest.select("source_file", "write_id"), ["source_file", "write_id"], "left_semi")
@@ -68,7 +60,7 @@ def ingest_load_history(raw: DataFrame, landing_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     report = file_report(raw)
-    manifest = _read(spark, f"{landing_dir}/manifest")
+    manifest = read_if_stored(spark, f"{landing_dir}/manifest")
     seen = (manifest.select("source_file", F.lit(True).alias("_seen")) if manifest is not None
             else spark.createDataFrame([], "source_file string, _seen boolean"))
     new_files = report.join(seen, "source_file", "left_anti")

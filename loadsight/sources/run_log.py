@@ -7,35 +7,25 @@ be repeated.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.sources.forecast_store import link_tracking
+from loadsight.sources.tables import read_or_empty
 
 LINKS = "forecast_id string, tracking_run_id string"
 ENTRIES = ("forecast_id string, tracking_run_id string, kind string, name string, text_value string, "
            "metric_value double")
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The stored table, empty before the first write; any other fault is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as fault:
-        if fault.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_log(spark: SparkSession, store_dir: str) -> DataFrame:
     """All entries of the run log."""
-    return _read(spark, f"{store_dir}/entries", ENTRIES)
+    return read_or_empty(spark, f"{store_dir}/entries", ENTRIES)
 
 
 def linked_runs(runs: DataFrame, store_dir: str) -> DataFrame:
     """The stored runs with the tracking ids linked so far."""
-    return link_tracking(runs, _read(runs.sparkSession, f"{store_dir}/links", LINKS))[0]
+    return link_tracking(runs, read_or_empty(runs.sparkSession, f"{store_dir}/links", LINKS))[0]
 
 
 def add_links(runs: DataFrame, links: DataFrame, store_dir: str) -> None:

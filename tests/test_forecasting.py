@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadsight.operators import forecasts
 from loadsight.plans import forecasting
 from loadsight.sources import payloads
+from loadsight.sources.model_registry import ModelRegistry
 from loadsight.sources.tables import Tables, read_table
 
 from .conftest import tables_dir
@@ -39,7 +40,8 @@ def test_batch_predict_one_prediction_per_hour(spark):
     d = tables_dir("sf0.01")
     got = forecasting.batch_predict(spark, d)
     inference = payloads.weather_to_inference(payloads.parse_weather_hours(read_table(spark, d, "weather_payloads")))
-    with_model = inference.join(forecasting.saved_champions(Tables(spark, d)).where("intercept IS NOT NULL").select("area_id"), "area_id", "left_semi")
+    champions = forecasting.saved_champions(ModelRegistry(Tables(spark, d)))
+    with_model = inference.join(champions.where("intercept IS NOT NULL").select("area_id"), "area_id", "left_semi")
     assert got.count() == with_model.count()
     assert got.where(F.isnan("Predicted_Load_MW") | F.col("Predicted_Load_MW").isNull()).count() == 0
     assert got.groupBy("payload_id", "Date", "Hr_End").count().where(F.col("count") > 1).count() == 0
