@@ -7,7 +7,9 @@ gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadsight.operators.ordering import exact_quantiles, running_totals
@@ -49,6 +51,50 @@ def earlier_and_latest(values: DataFrame, days: int = RECENT_FORECAST_DAYS) -> t
     return dated.where(~recent).select(*keys, "x"), dated.where(recent).select(*keys, "x")
 
 
+SKETCH_SIZE = 1024  # keeps the rank of a quantile within about 0.3 % of the rows
+
+
+def daily_summaries(values: DataFrame) -> DataFrame:
+    """Values (area_id, feature, Date, x) as one mergeable row per area, feature and day.
+
+    Holds count, mean, sum of squared deviations and a quantile sketch, which is
+    all that comparing any two windows of days needs.
+    """
+    return values.groupBy("area_id", "feature", "Date").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), (F.var_pop("x") * F.count("x")).alias("squares"),
+        F.kll_sketch_agg_double("x", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def window_shift(days: DataFrame, reference: tuple[dt.date, dt.date] | None = None,
+                 current: tuple[dt.date, dt.date] | None = None, recent_days: int = RECENT_FORECAST_DAYS) -> DataFrame:
+    """Count, mean, variance and quantiles in two windows of days, side by side per area and feature.
+
+    A window is a first and a last date. By default the current one is the last
+    ``recent_days`` days of the area and feature, the reference all days before.
+    """
+    keys = ["area_id", "feature"]
+    last = F.max("Date").over(Window.partitionBy(*keys))  # one row per day
+    recent = F.col("Date") > F.date_sub(last, recent_days)
+    inside = {"ref": ~recent if reference is None else F.col("Date").between(*map(F.lit, reference)),
+              "cur": recent if current is None else F.col("Date").between(*map(F.lit, current))}
+    dealt = days.withColumn("side", F.array_compact(F.array(*[F.when(inside[x], F.lit(x)) for x in inside])))
+    dealt = dealt.withColumn("side", F.explode("side"))
+    whole = Window.partitionBy(*keys, "side")
+    centre = F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole)
+    merged = dealt.withColumn("centre", centre).groupBy(*keys, "side").agg(
+        F.sum("n").alias("n"), F.first("centre").alias("mean"),
+        (F.sum(F.col("squares") + F.col("n") * F.pow(F.col("mean") - F.col("centre"), 2)) / F.sum("n")).alias("var"),
+        F.kll_merge_agg_double("sketch").alias("sketch"))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)))
+    merged = merged.withColumns({f"p{q}": quantiles[i] for i, q in enumerate((10, 50, 90))})
+
+    def of(column: str, side: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(column)))
+
+    both = merged.groupBy(*keys).agg(*(of(c, x).alias(f"{c}_{x}") for c in ("n", "mean", "var", "p10", "p50", "p90") for x in inside))
+    return both.fillna(0, ["n_ref", "n_cur"]).withColumn("mean_shift", F.col("mean_cur") - F.col("mean_ref"))
+
+
 def psi(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """PSI over ten bins cut at the reference deciles; drifted when above 0.2."""
     keys = ["area_id", "feature"]

@@ -220,3 +220,24 @@ def lag48_load(clean: DataFrame) -> DataFrame:
             .join(earlier, ["area_id", "Date", "Hr_End"], "left")
             .select("area_id", "Date", "Hr_End", "System_Load", "load_lag48"))
 
+
+
+def load_temperature_grid(clean: DataFrame, bins: int = 50) -> DataFrame:
+    """Rows per pair of equal-width temperature and load bins, with the bins' lower edges and the share of all rows."""
+    edges = written_once(clean.agg(F.min("Dry_Bulb").alias("temp_from"), F.max("Dry_Bulb").alias("temp_to"),
+                                   F.min("System_Load").alias("load_from"), F.max("System_Load").alias("load_to"),
+                                   F.count("*").alias("all_rows")), "value-bounds")
+
+    def width(name: str) -> Column:
+        return (F.col(f"{name}_to") - F.col(f"{name}_from")) / F.lit(float(bins))
+
+    def bin_of(value: str, name: str) -> Column:
+        place = F.floor((F.col(value) - F.col(f"{name}_from")) / width(name)).cast("int") + 1
+        return F.when(F.col(f"{name}_from") == F.col(f"{name}_to"), 1).otherwise(F.least(place, F.lit(bins)))
+
+    # The edges are a single row.
+    placed = clean.crossJoin(F.broadcast(edges)).groupBy(
+        bin_of("Dry_Bulb", "temp").alias("temp_bin"), bin_of("System_Load", "load").alias("load_bin")).agg(F.count("*").alias("rows"))
+    return placed.crossJoin(F.broadcast(edges)).select(
+        "temp_bin", "load_bin", *((F.col(f"{x}_from") + (F.col(f"{x}_bin") - 1) * width(x)).alias(f"{x}_low") for x in ("temp", "load")),
+        "rows", (F.col("rows") / F.col("all_rows")).alias("share"))

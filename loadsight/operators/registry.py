@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadsight.operators.asof import latest_before
+
 # Model families in portfolio order (ties in selection go to the earlier one).
 PORTFOLIO = ["Ridge Regression", "ElasticNet", "Polynomial Regression", "Random Forest", "Gradient Boosting",
              "XGBoost", "CatBoost"]
@@ -116,6 +118,33 @@ def alias_state(events: DataFrame, as_of: dt.datetime | None = None) -> DataFram
                     F.concat(F.lit("v"), F.col("version").cast("string")).alias("version_label"), "run_id", "set_at"))
 
 
+def alias_history(events: DataFrame) -> DataFrame:
+    """Every move of an alias: model_name, alias, ts and ``target``.
+
+    ``target`` holds the move's place in the log, the version, and when a later
+    removal of that version cleared it. The move with the greatest place up to
+    a time tells where the alias pointed then.
+    """
+    later = Window.partitionBy("model_name", "alias", "version").orderBy("event_id").rowsBetween(1, Window.unboundedFollowing)
+    removed = F.min(F.when(F.col("action") == "remove_alias", F.col("ts"))).over(later)
+    return (events.where(F.col("action").isin("set_alias", "remove_alias")).withColumn("removed_at", removed)
+            .where(F.col("action") == "set_alias")
+            .select("model_name", "alias", "ts", F.struct("event_id", "version", "removed_at").alias("target")))
+
+
+def aliases_at(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add version and run_id of the model that ``alias`` of ``model_name`` pointed to at the time ``ts`` of each row.
+
+    Both are null where it pointed nowhere. The same as ``alias_state`` for each row's own time.
+    """
+    found = latest_before(rows, alias_history(events), ["model_name", "alias"], "ts", "target")
+    valid = F.col("target").isNotNull() & F.coalesce(F.col("target.removed_at") > F.col("ts"), F.lit(True))
+    made = model_versions(events).select("model_name", "version", F.col("run_id").alias("made_by"), "created_at")
+    return (found.withColumn("version", F.when(valid, F.col("target.version"))).drop("target")
+            .join(made, ["model_name", "version"], "left")
+            .withColumn("run_id", F.when(F.col("created_at") <= F.col("ts"), F.col("made_by"))).drop("made_by", "created_at"))
+
+
 def versions_for_runs(adopted: DataFrame, events: DataFrame) -> DataFrame:
     """Map each session's final run to its registered version; unknown runs are error rows, never a fallback."""
     created = model_versions(events).select(F.col("run_id").alias("final_run_id"), "model_name", "version")

@@ -239,23 +239,42 @@ def uptime(samples: DataFrame) -> DataFrame:
         """, up=up)
 
 
+SERIES = ["job", "instance", "endpoint", "status"]
+
+
+def _counter_deltas(samples: DataFrame) -> DataFrame:
+    """Request-counter samples with what each adds to the one before it (null for a series' first) and whether it is a reset.
+
+    A series' sample count is bounded by the sampled time span over the scrape
+    interval, not by traffic.
+    """
+    previous = F.lag("value").over(Window.partitionBy(*SERIES).orderBy("ts", "value"))
+    s = _distinct_samples(samples, "http_requests_total").withColumn("_prev", previous)
+    reset = F.col("value") < F.col("_prev")
+    delta = F.when(reset, F.col("value")).otherwise(F.col("value") - F.col("_prev"))
+    return s.select(*SERIES, "ts", F.when(F.col("_prev").isNotNull(), delta).alias("delta"), reset.alias("reset"))
+
+
+def _increase() -> list[Column]:
+    return [F.count(F.lit(1)).alias("samples"), F.coalesce(F.sum("delta"), F.lit(0.0)).alias("increase"),
+            F.count_if("reset").alias("resets")]
+
+
 def counter_increase(samples: DataFrame) -> DataFrame:
-    """Per request-counter series: exact increase over the sampled period, with resets handled.
+    """Per request-counter series: exact increase over the sampled period, with resets handled."""
+    return _counter_deltas(samples).groupBy(*SERIES).agg(*_increase())
+
+
+def counter_increase_windows(samples: DataFrame, length: dt.timedelta) -> DataFrame:
+    """The same per window of ``length``, windows starting at whole multiples of it since 1970.
 
-    Series are (job, instance, endpoint, status); their sample count is bounded
-    by the sampled time span over the scrape interval, not by traffic.
+    A window's first sample is compared with the last one before the window,
+    however long ago that was, so the windows add up to the whole period.
     """
-    keys = ["job", "instance", "endpoint", "status"]
-    s = _distinct_samples(samples, "http_requests_total")
-    w = Window.partitionBy(*keys).orderBy("ts", "value")
-    prev = F.lag("value").over(w)
-    with_delta = s.select(*keys, "value", prev.alias("_prev"))
-    delta = F.when(F.col("_prev").isNull(), F.lit(None)).when(F.col("value") >= F.col("_prev"),
-                                                                F.col("value") - F.col("_prev")).otherwise(F.col("value"))
-    reset = F.col("_prev").isNotNull() & (F.col("value") < F.col("_prev"))
-    return with_delta.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("samples"), F.coalesce(F.sum(delta), F.lit(0.0)).alias("increase"),
-        F.count_if(reset).alias("resets"))
+    micros = length // dt.timedelta(microseconds=1)
+    start = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(micros)))
+    return (_counter_deltas(samples).groupBy(*SERIES, start.alias("window_start")).agg(*_increase())
+            .withColumn("rate_per_s", F.col("increase") / length.total_seconds()))
 
 
 def evaluation_freshness(samples: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:

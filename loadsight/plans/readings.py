@@ -169,6 +169,23 @@ def load_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.load_distributions(_clean(spark, tables_dir, extra=()))
 
 
+LOAD_TEMPERATURE_GRID_SQL = f"""
+WITH v AS ({CLEAN_SQL_FRAGMENT}),
+b AS (SELECT min(Dry_Bulb) AS t0, (max(Dry_Bulb) - min(Dry_Bulb)) / 50.0 AS tw, min(System_Load) AS l0,
+        (max(System_Load) - min(System_Load)) / 50.0 AS lw, count(*) AS n FROM v),
+p AS (SELECT CASE WHEN tw = 0 THEN 1 ELSE least(CAST(floor((Dry_Bulb - t0) / tw) AS INTEGER) + 1, 50) END AS temp_bin,
+        CASE WHEN lw = 0 THEN 1 ELSE least(CAST(floor((System_Load - l0) / lw) AS INTEGER) + 1, 50) END AS load_bin, b.* FROM v, b)
+SELECT temp_bin, load_bin, any_value(t0 + (temp_bin - 1) * tw) AS temp_low, any_value(l0 + (load_bin - 1) * lw) AS load_low,
+  count(*) AS rows, count(*) / any_value(n) AS share
+FROM p GROUP BY temp_bin, load_bin
+"""
+
+
+def load_temperature_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density of clean hours over temperature and load together, in 50 by 50 bins."""
+    return readings.load_temperature_grid(_clean(spark, tables_dir, extra=()))
+
+
 # ---------------------------------------------------------------- hourly values
 
 LATEST_HOURLY_SQL = f"""

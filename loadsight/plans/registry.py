@@ -9,8 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadsight.functions.hours import parse_time_text
 from loadsight.operators import registry
+from loadsight.plans.forecasts import PARSED_RUNS_SQL
 from loadsight.session import use_utc
 from loadsight.sources.tables import Tables
 
@@ -147,3 +150,43 @@ FROM registry_events e WHERE action = 'create_version' GROUP BY model_name
 def registry_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered model: version count, latest version, champion and challenger versions."""
     return registry.registry_status(_t(spark, tables_dir).registry_events)
+
+
+FORECAST_MODEL_LINEAGE_SQL = f"""
+WITH f AS (SELECT r.*, 'load_model_' || lower(a.area_code) AS model_name
+           FROM ({PARSED_RUNS_SQL}) r LEFT JOIN areas a USING (area_id)),
+s AS (SELECT f.forecast_id, arg_max(e.version, e.event_id) AS version, max(e.event_id) AS event_id
+      FROM f JOIN registry_events e ON e.model_name = f.model_name AND e.alias = f.model_alias AND e.ts <= f.generated_at_ts
+      WHERE e.action = 'set_alias' GROUP BY f.forecast_id),
+v AS (SELECT f.*, s.version FROM f LEFT JOIN s ON s.forecast_id = f.forecast_id AND NOT EXISTS (
+        SELECT 1 FROM registry_events r WHERE r.action = 'remove_alias' AND r.model_name = f.model_name
+          AND r.alias = f.model_alias AND r.version = s.version AND r.event_id > s.event_id AND r.ts <= f.generated_at_ts))
+SELECT v.forecast_id, v.area_id, v.generated_at_ts, v.model_alias, v.model_version AS stored_version,
+  'v' || v.version AS assigned_version, c.run_id AS assigned_run_id,
+  CASE WHEN v.generated_at_ts IS NULL THEN 'no_time' WHEN v.version IS NULL THEN 'unassigned'
+       WHEN 'v' || v.version = v.model_version THEN 'match' ELSE 'other_version' END AS verdict
+FROM v LEFT JOIN registry_events c ON c.action = 'create_version' AND c.model_name = v.model_name
+  AND c.version = v.version AND c.ts <= v.generated_at_ts
+"""
+
+
+def forecast_model_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stored forecast, the version that its alias pointed to when it was made, against the one it names.
+
+    ``verdict``: ``match``, ``other_version``, ``unassigned`` (the alias pointed
+    nowhere, or the area is unknown) or ``no_time`` (the time can't be read).
+    """
+    t = _t(spark, tables_dir)
+    names = t.areas.select("area_id", F.concat(F.lit("load_model_"), F.lower("area_code")).alias("model_name"))
+    made = t.forecast_runs.join(names, "area_id", "left").select(
+        "forecast_id", "area_id", parse_time_text(F.col("generated_at")).alias("ts"), F.col("model_alias").alias("alias"),
+        F.col("model_version").alias("stored_version"), "model_name")
+    complete = F.col("ts").isNotNull() & F.col("model_name").isNotNull()
+    traced = registry.aliases_at(made.where(complete), t.registry_events).unionByName(
+        made.where(~complete), allowMissingColumns=True)
+    assigned = F.concat(F.lit("v"), F.col("version").cast("string"))
+    verdict = (F.when(F.col("ts").isNull(), "no_time").when(assigned.isNull(), "unassigned")
+               .when(assigned == F.col("stored_version"), "match").otherwise("other_version"))
+    return traced.select("forecast_id", "area_id", F.col("ts").alias("generated_at_ts"), F.col("alias").alias("model_alias"),
+                         "stored_version", assigned.alias("assigned_version"), F.col("run_id").alias("assigned_run_id"),
+                         verdict.alias("verdict"))

@@ -252,6 +252,22 @@ def counter_increase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.counter_increase(_t(spark, tables_dir).metric_samples)
 
 
+COUNTER_INCREASE_WINDOWS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM metric_samples WHERE metric = 'http_requests_total'),
+l AS (SELECT *, lag(value) OVER (PARTITION BY job, instance, endpoint, status ORDER BY ts, value) AS prev FROM s)
+SELECT job, instance, endpoint, status, to_timestamp(300 * floor(epoch(ts) / 300)) AS window_start, count(*) AS samples,
+  coalesce(sum(CASE WHEN prev IS NULL THEN NULL WHEN value >= prev THEN value - prev ELSE value END), 0) AS increase,
+  count(*) FILTER (WHERE prev IS NOT NULL AND value < prev) AS resets,
+  coalesce(sum(CASE WHEN prev IS NULL THEN NULL WHEN value >= prev THEN value - prev ELSE value END), 0) / 300 AS rate_per_s
+FROM l GROUP BY ALL
+"""
+
+
+def counter_increase_windows(spark: SparkSession, tables_dir: str, length: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Increase and rate of each request counter per window of ``length``."""
+    return telemetry.counter_increase_windows(_t(spark, tables_dir).metric_samples, length)
+
+
 EVALUATION_FRESHNESS_SQL = """
 SELECT instance, arg_max(value, ts) AS last_success_s, arg_max(value, ts) > 0 AS has_evaluation,
   CASE WHEN arg_max(value, ts) > 0 THEN epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - arg_max(value, ts) END

@@ -7,7 +7,7 @@ row leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,22 +88,27 @@ def _weather_parsed(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("_b", F.from_json("body", WEATHER_BODY))
 
 
+def _weather_fault() -> Column:
+    """The first check that a parsed weather payload fails, null if it passes all."""
+    b = F.col("_b")
+    time, temp, dew = b["hourly"]["time"], b["hourly"]["temperature_2m"], b["hourly"]["dew_point_2m"]
+    has_null = (F.exists(time, lambda t: t.isNull() | F.try_to_timestamp(t, F.lit(WEATHER_TIME_FORMAT)).isNull())
+                | F.exists(temp, lambda x: x.isNull()) | F.exists(dew, lambda x: x.isNull()))
+    return (F.when(F.coalesce(b["error"], F.lit(False)), F.lit("api_error"))
+            .when(b["hourly"].isNull() | time.isNull() | temp.isNull() | dew.isNull(), F.lit("missing_field"))
+            .when((F.size(time) != F.size(temp)) | (F.size(time) != F.size(dew)), F.lit("length_mismatch"))
+            .when(F.size(time) == 0, F.lit("empty"))
+            .when(has_null, F.lit("null_value"))
+            .when(F.size(F.array_distinct(time)) < F.size(time), F.lit("duplicate_timestamp")))
+
+
 def weather_batch_verdicts(payloads: DataFrame) -> DataFrame:
     """One verdict per weather payload: 'ok', or 'rejected' with the first failing check.
 
     Checks in order: api_error, missing_field, length_mismatch, empty,
     null_value (null element or unparseable time), duplicate_timestamp.
     """
-    b = F.col("_b")
-    time, temp, dew = b["hourly"]["time"], b["hourly"]["temperature_2m"], b["hourly"]["dew_point_2m"]
-    has_null = (F.exists(time, lambda t: t.isNull() | F.try_to_timestamp(t, F.lit(WEATHER_TIME_FORMAT)).isNull())
-                | F.exists(temp, lambda x: x.isNull()) | F.exists(dew, lambda x: x.isNull()))
-    reason = (F.when(F.coalesce(b["error"], F.lit(False)), F.lit("api_error"))
-              .when(b["hourly"].isNull() | time.isNull() | temp.isNull() | dew.isNull(), F.lit("missing_field"))
-              .when((F.size(time) != F.size(temp)) | (F.size(time) != F.size(dew)), F.lit("length_mismatch"))
-              .when(F.size(time) == 0, F.lit("empty"))
-              .when(has_null, F.lit("null_value"))
-              .when(F.size(F.array_distinct(time)) < F.size(time), F.lit("duplicate_timestamp")))
+    time, reason = F.col("_b.hourly.time"), _weather_fault()
     return _weather_parsed(payloads).select(
         "payload_id", "area_id", "target_date",
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("verdict"),
@@ -113,14 +118,11 @@ def weather_batch_verdicts(payloads: DataFrame) -> DataFrame:
 
 def parse_weather_hours(payloads: DataFrame) -> DataFrame:
     """Hourly weather rows of every payload judged 'ok': one row per array position."""
-    ok = weather_batch_verdicts(payloads).where(F.col("verdict") == "ok").select("payload_id")
-    parsed = _weather_parsed(payloads.join(ok, "payload_id", "left_semi"))
-    zipped = parsed.select(
-        "payload_id", "area_id", "origin_date", "target_date", "weather_source",
-        F.inline(F.arrays_zip(F.col("_b.hourly.time").alias("t"),
-                              F.col("_b.hourly.temperature_2m").alias("temp"),
-                              F.col("_b.hourly.dew_point_2m").alias("dew"))))
-    return zipped.select(
+    hours = F.arrays_zip(F.col("_b.hourly.time").alias("t"), F.col("_b.hourly.temperature_2m").alias("temp"),
+                         F.col("_b.hourly.dew_point_2m").alias("dew"))
+    # A rejected payload has no hours; deciding that beside the parsed body reads each body once.
+    kept = _weather_parsed(payloads).withColumn("_hours", F.when(_weather_fault().isNull(), hours))
+    return kept.select("payload_id", "area_id", "origin_date", "target_date", "weather_source", F.inline("_hours")).select(
         "payload_id", "area_id", "origin_date", "target_date", "weather_source",
         F.to_timestamp_ntz(F.col("t"), F.lit(WEATHER_TIME_FORMAT)).alias("timestamp"),
         F.col("temp").alias("Dry_Bulb"), F.col("dew").alias("Dew_Point"))
