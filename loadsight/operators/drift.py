@@ -51,7 +51,8 @@ def earlier_and_latest(values: DataFrame, days: int = RECENT_FORECAST_DAYS) -> t
     return dated.where(~recent).select(*keys, "x"), dated.where(recent).select(*keys, "x")
 
 
-SKETCH_SIZE = 1024  # keeps the rank of a quantile within about 0.3 % of the rows
+# Windows of up to about this many rows get exact quantiles; in larger ones ranks are off by less than 0.1 % of the rows.
+SKETCH_SIZE = 16384
 
 
 def daily_summaries(values: DataFrame) -> DataFrame:

@@ -135,6 +135,26 @@ def _sliding_5m(facts: DataFrame, keys: list[str]) -> DataFrame:
     return spread.groupBy("window_start", *keys).agg(F.sum("_r").alias("requests"), F.sum("_e").alias("errors"))
 
 
+WINDOW_MINUTES = 5
+
+
+def sliding_counts(requests: DataFrame) -> DataFrame:
+    """Requests and errors per service and window of five minutes; ``requests`` has one row each: minute, service, error."""
+    per_minute = requests.groupBy("minute", "service").agg(F.count("*").alias("_r"), F.count_if("error").alias("_e"))
+    spread = per_minute.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_MINUTES - 1))))
+    return spread.groupBy((F.col("minute") - F.make_dt_interval(mins=F.col("_k"))).alias("window_start"), "service").agg(
+        F.sum("_r").alias("requests"), F.sum("_e").alias("errors"))
+
+
+def health_bands(windows: DataFrame) -> DataFrame:
+    """Error rate, health and band of windows with requests and errors; the band is judged on the exact fraction."""
+    rate = 100.0 * F.col("errors") / F.col("requests")
+    band = (F.when(10 * F.col("errors") > F.col("requests"), "red").when(20 * F.col("errors") > F.col("requests"), "yellow")
+            .otherwise("green"))
+    return windows.select("window_start", "service", "requests", "errors", rate.alias("error_rate_percent"),
+                          (100.0 - rate).alias("health"), band.alias("band"))
+
+
 def error_rate_5m(facts: DataFrame) -> DataFrame:
     """Server-error percent over 5-minute windows sliding by 1 minute, all services together."""
     w = _sliding_5m(facts, [])

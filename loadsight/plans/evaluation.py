@@ -203,15 +203,20 @@ def evaluation_backfill(spark: SparkSession, tables_dir: str, first: dt.date | N
     ``store_dir`` holds the evaluations table (default: a new one). A forecast is
     'skipped' when the table already had it, 'appended' when it was added now,
     and 'not_ready' when its actual load is incomplete: a later run tries it again.
-    Skipped forecasts keep the metrics that were stored.
+    Skipped forecasts keep the metrics that were stored. The dates limit what is
+    read of the forecasts and of the actual-load payloads.
     """
     t = _t(spark, tables_dir)
     store_dir = store_dir or f"{work_root(spark)}/evaluations-{uuid.uuid4().hex}"
-    chosen = _evaluated(t)
-    if first is not None:
-        chosen = chosen.where(F.col("target_date") >= F.lit(first))
-    if last is not None:
-        chosen = chosen.where(F.col("target_date") <= F.lit(last))
+
+    def within(rows: DataFrame, day: str, slack: int = 0) -> DataFrame:
+        if first is not None:
+            rows = rows.where(F.col(day) >= F.lit(first - dt.timedelta(days=slack)))
+        return rows if last is None else rows.where(F.col(day) <= F.lit(last + dt.timedelta(days=slack)))
+
+    # A payload holds one day's hours; a day more on both sides covers hours written under a neighbouring date.
+    actuals = payloads.parse_actual_load(within(t.actual_payloads, "load_date", 1), t.areas)
+    chosen = evaluation.evaluate(within(t.forecast_runs, "target_date"), within(t.forecast_hourly, "target_date"), actuals)
     runs = t.forecast_runs.select("forecast_id", "origin_date", "model_version", "generated_at")
     chosen = written_once(chosen.join(runs, "forecast_id").select(
         "forecast_id", "origin_date", "target_date", "model_version", "generated_at",

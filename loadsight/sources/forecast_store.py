@@ -3,8 +3,8 @@
 Writes are idempotent per forecast_id: ids already in the summary are never
 written again. Each write carries a write_id; hourly rows are written before
 their summary rows, and readers take a run's hourly rows only from the write
-its summary row names, so rows of an interrupted write, or of a forecast
-already stored, stay invisible and a retry stores each run exactly once. Columns added later are read as nullable through
+its summary row names, so rows of an interrupted write stay invisible and a retry
+stores each run exactly once. Columns added later are read as nullable through
 ``mergeSchema`` without rewriting old files.
 """
 
@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from loadsight.session import written_once
 from loadsight.sources.tables import read_if_stored
 
 
@@ -61,24 +61,22 @@ def store_forecasts(hourly: DataFrame, summarise, store_dir: str) -> DataFrame:
     """Store a batch of forecasts; return the run summaries of this batch as stored.
 
     ``summarise`` builds the run summary from hourly rows. The batch's hourly
-    rows are computed once and written, tagged with this write's id; the
-    summary is built from those written rows, and only forecast ids not yet in
-    the runs table get a summary row (naming this write). Rows of a forecast
-    that was already stored stay invisible, so every id is stored once.
+    rows are computed once. Only forecasts with a summary that are not stored
+    yet are added: their hourly rows first, tagged with this write's id, then
+    the summary rows that name this write. So storing a batch again adds
+    nothing, and rows of a stopped write stay invisible.
     """
     spark = hourly.sparkSession
-    write_id = uuid.uuid4().hex
+    write_id = F.lit(uuid.uuid4().hex).alias("write_id")
+    batch = written_once(hourly, "forecast-batch")
+    summary = written_once(summarise(batch), "forecast-summary")
     existing = read_runs(spark, store_dir)
-    (hourly.withColumn("write_id", F.lit(write_id))
-     .write.mode("append").partitionBy("target_date").parquet(f"{store_dir}/hourly"))
-    # Read back with the batch's own schema: an empty batch leaves no data files.
-    schema = T.StructType(hourly.schema.fields + [T.StructField("write_id", T.StringType())])
-    written = (spark.read.schema(schema).parquet(f"{store_dir}/hourly")
-               .where(F.col("write_id") == write_id).drop("write_id").select(*hourly.columns))
-    summary = summarise(written)
     new = summary if existing is None else summary.join(existing.select("forecast_id"), "forecast_id", "left_anti")
-    new.withColumn("write_id", F.lit(write_id)).write.mode("append").parquet(f"{store_dir}/runs")
+    new = written_once(new, "new-forecasts")
+    (batch.join(new.select("forecast_id"), "forecast_id", "left_semi").select(*batch.columns, write_id)
+     .write.mode("append").partitionBy("target_date").parquet(f"{store_dir}/hourly"))
+    new.select("*", write_id).write.mode("append").parquet(f"{store_dir}/runs")
     stored = read_runs(spark, store_dir)
     if stored is None:
         return summary.where(F.lit(False))
-    return stored.join(written.select("forecast_id").distinct(), "forecast_id", "left_semi")
+    return stored.join(summary.select("forecast_id"), "forecast_id", "left_semi")
