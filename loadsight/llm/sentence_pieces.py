@@ -6,7 +6,8 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from loadsight.llm.common import ragged_range, read_documents, slices
 SPACE_MARK = "▁"  # stands for a space in pieces
 NO_RANK = np.int64(1) << 40
 CACHED_WORDS = 200_000
+LONG_WORD = 100  # letters from which a word's rounds visit only the places that change
 
 
 class PieceModel:
@@ -64,6 +66,99 @@ class PieceModel:
         self.at_once = (first_use > own) & (uses[own] == 1)
         self.known: dict[str, tuple[bytes, bytes]] = {}
 
+    def _pairs_at(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of each pair of neighbours."""
+        pair = left << 21 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], NO_RANK), self.merged[at]
+
+    @cached_property
+    def _by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+
+    def merge_long(self, words: list[str]) -> list[np.ndarray]:
+        """The same as ``merge`` for words of many letters, such as texts without spaces.
+
+        Scanning such a word again for every merge would take time by the square
+        of its length. Here the places of each rank are kept together; the
+        ranks are taken in order, and after a merge only the two pairs that it
+        made are looked at.
+        """
+        lengths = np.array([len(x) for x in words], np.int64)
+        symbols = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        ends = np.cumsum(lengths)
+        after[ends - 1] = before[ends - lengths] = -1
+        alive = np.ones(len(symbols), bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def wait(places: np.ndarray) -> None:
+            """Put the pairs that start at ``places`` with those of their rank."""
+            places = places[places >= 0]
+            places = places[after[places] >= 0]
+            ranks, _ = self._pairs_at(symbols[places], symbols[after[places]])
+            order = np.argsort(ranks, kind="stable")
+            ranks, places = ranks[order], places[order]
+            cuts = np.flatnonzero(np.diff(ranks)) + 1
+            for rank, group in zip(ranks[np.r_[0, cuts]].tolist() if len(ranks) else (), np.split(places, cuts)):
+                if rank < NO_RANK:
+                    if rank not in waiting:
+                        heappush(queue, rank)
+                    waiting.setdefault(rank, []).append(group)
+
+        def join(place: int, result: int) -> None:
+            gone = after[place]
+            symbols[place], after[place], alive[gone] = result, after[gone], False
+            if after[place] >= 0:
+                before[after[place]] = place
+
+        def one_by_one(places: list[int], rank: int) -> np.ndarray:
+            """Merge from the left, each time with all merges that come before the next place; returns the places touched."""
+            touched = []
+            for place in places:
+                near = [(rank, place)]
+                while near:
+                    wanted, at = heappop(near)
+                    if not alive[at] or after[at] < 0:
+                        continue
+                    found = self._by_pair.get(int(symbols[at]) << 21 | int(symbols[after[at]]))
+                    if found is None or found[0] != wanted:
+                        continue
+                    join(at, found[1])
+                    touched += (x := int(before[at])), at
+                    for start in (x, at):
+                        if start >= 0 and after[start] >= 0:
+                            new = self._by_pair.get(int(symbols[start]) << 21 | int(symbols[after[start]]))
+                            if new is not None and new[0] <= rank:
+                                heappush(near, (new[0], start))
+            return np.unique(np.array(touched, np.int64))
+
+        wait(np.arange(len(symbols)))
+        while queue:
+            rank = heappop(queue)
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[alive[places] & (after[places] >= 0)]
+            ranks, results = self._pairs_at(symbols[places], symbols[after[places]])
+            places, results = places[ranks == rank], results[ranks == rank]
+            if not len(places):
+                continue
+            if not self.at_once[results].all():
+                touched = one_by_one(places.tolist(), rank)
+                wait(touched[alive[touched] & (touched >= 0)])
+                continue
+            # In a run of overlapping places, every other one counts from the left.
+            run_start = np.r_[True, after[places[:-1]] != places[1:]]
+            offset = np.arange(len(places)) - np.maximum.accumulate(np.where(run_start, np.arange(len(places)), 0))
+            places, results = places[offset % 2 == 0], results[offset % 2 == 0]
+            gone = after[places]
+            symbols[places], after[places], alive[gone] = results, after[gone], False
+            followed = after[places] >= 0
+            before[after[places[followed]]] = places[followed]
+            wait(np.unique(np.r_[before[places], places]))
+        owner = np.repeat(np.arange(len(words)), lengths)[alive]
+        return np.split(*self._with_bytes(symbols[alive], owner, len(words)))
+
     def merge(self, words: list[str]) -> list[np.ndarray]:
         """Ids of each of ``words``.
 
@@ -132,13 +227,18 @@ class PieceModel:
         if len(self.known) + len(wanted) > CACHED_WORDS:
             self.known.clear()
         new = [x for x in wanted if x not in self.known]
-        for word, ids in zip(new, self.merge([SPACE_MARK + x for x in new]) if new else ()):
-            self.known[word] = ids.tobytes(), "".join(f"{i} " for i in ids.tolist()).encode()
+        for merge, group in ((self.merge, [x for x in new if len(x) < LONG_WORD]),
+                             (self.merge_long, [x for x in new if len(x) >= LONG_WORD])):
+            for word, ids in zip(group, merge([SPACE_MARK + x for x in group]) if group else ()):
+                self.known[word] = ids.tobytes(), "".join(f"{i} " for i in ids.tolist()).encode()
         end = np.array([self.end_id], np.int32).tobytes(), str(self.end_id).encode()
         out = []
         for words in split:
             found = [self.known[x] for x in words]
             out.append((b"".join([x for x, _ in found]) + end[0], b"".join([x for _, x in found]) + end[1]))
+        for word in new:
+            if len(word) >= LONG_WORD:  # rarely seen again, and large
+                self.known.pop(word)
         return out
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -48,3 +49,21 @@ def test_any_text(model_file, texts):
         wanted = model.library.encode(text, add_eos=True)
         assert np.frombuffer(ids, np.int32).tolist() == wanted
         assert decimals.decode() == " ".join(map(str, wanted))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.sampled_from(["ab", "the", "ing", "aeinst", "_-=", "erst", "é中a"]), st.integers(100, 400), st.randoms(use_true_random=False))
+def test_long_words_equal_the_library(model_file, letters, size, rng):
+    model = sentence_pieces._model(model_file)
+    texts = ["".join(rng.choices(letters, k=size)), "".join(rng.choices(letters, k=size)) + " x " + letters * 50]
+    for text, (ids, _) in zip(texts, model.encode(texts)):
+        assert np.frombuffer(ids, np.int32).tolist() == model.library.encode(text, add_eos=True)
+
+
+def test_a_million_letters_without_spaces(model_file):
+    model = sentence_pieces._model(model_file)
+    text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    start = time.perf_counter()
+    (ids, _), = model.encode([text])
+    assert time.perf_counter() - start < 30  # some seconds; by the square of the length it would be hours
+    assert np.frombuffer(ids, np.int32).tolist() == model.library.encode(text, add_eos=True)
