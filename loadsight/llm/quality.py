@@ -117,7 +117,7 @@ def _judged(docs: DataFrame, id_column: str, text_column: str, host_column: str)
     left = F.col("n_words") - F.col("n_common_words")
     return (counted.drop("lines").join(lost, same, "left")
             .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
-            .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_LEFT * F.col("n_words"))))
+            .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_LEFT * F.col("n_words")) & (left >= MIN_WORDS)))
 
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -125,8 +125,9 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """One row per document with its counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in
-    repeated windows. Such documents go, and so do those with less than a
-    fifth of their words outside lines common on their host. Null texts count
+    repeated windows. Such documents go, and so do those with fewer than 20
+    words, or less than a fifth of their words, outside lines common on their
+    host. Null texts count
     as empty, null hosts as one host, repeated rows are judged alike, and an
     empty table gives an empty result. Other columns of ``docs`` are not read.
     """

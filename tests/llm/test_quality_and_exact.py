@@ -98,3 +98,30 @@ def test_copies_equal_plain_python_and_index_lasts(spark):
     assert kept == {-1: (first, False), -2: (-3, False), -3: (-3, True), None: (empty, False)}
     assert exact.deduplicate(more.limit(0), again).count() == 0
     assert spark.table(again).count() == len(set(norm.values())) + 1
+
+
+def test_a_repeated_batch_keeps_its_rows(spark):
+    schema = "doc_id long, text string, digest string, row string"
+    rows = [(1, "a b", "", ""), (2, "a  b", "", ""), (3, "c", "", ""), (3, "c", "", ""), (None, "d", "", ""), (None, "d", "", ""), (None, "c", "", "")]
+    index = exact.attach_index(spark, new_folder(spark, "digest-index"))
+    docs = spark.createDataFrame(rows, schema)
+
+    def kept(found) -> list:
+        return sorted(((r.doc_id, r.text_sha256) for r in found.where("kept").collect()), key=str)
+
+    first = kept(exact.deduplicate(docs, index))
+    assert sorted(x for x, _ in first if x) == [1, 3] and len(first) == 3  # one row per text, also of repeated and null ids
+    assert kept(exact.deduplicate(docs.repartition(3), index)) == first
+    later = spark.createDataFrame([(0, "a b", "", ""), (9, "new", "", "")], schema)
+    found = {r.doc_id: (r.keep_id, r.kept) for r in exact.deduplicate(later, index).collect()}
+    assert found == {0: (1, False), 9: (9, True)}
+    assert kept(exact.deduplicate(docs, index)) == first
+
+
+def test_no_stumps_are_left(spark):
+    menu = " ".join(f"menu{i}" for i in range(16))
+    rows = [(i, "shop", menu + f"\nonly four own{i} words") for i in range(60)]
+    rows += [(100 + i, "shop", menu + "\n" + " ".join(f"own{i}x{j}" for j in range(20))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    good = quality.good_documents(docs).collect()
+    assert {r.doc_id for r in good} == {0} | set(range(100, 160)) and all(len(r.text.split()) >= 20 for r in good)
