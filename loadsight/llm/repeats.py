@@ -169,8 +169,9 @@ def _fetch(docs: DataFrame, wanted: DataFrame, units: Units) -> DataFrame:
                     a, n = x["start"], x["windows"]
                     if x["crowded"]:
                         for start in range(a, a + n):
-                            digest = xxhash.xxh3_64_intdigest(piece(start, start + units.length)) - (1 << 63)
-                            rows = i, start, 1, digest, digest, 2 if x["repeated"] else 1, None, True
+                            # The halves of one 128-bit hash: windows count as equal only if both are.
+                            high, low = divmod(xxhash.xxh3_128_intdigest(piece(start, start + units.length)), 1 << 64)
+                            rows = i, start, 1, high - (1 << 63), low - (1 << 63), 2 if x["repeated"] else 1, None, True
                             for column, value in zip(columns, rows):
                                 column.append(value)
                     else:
