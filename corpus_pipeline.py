@@ -15,12 +15,6 @@ from loadsight.llm import exact, packing, quality, secret_scan, simhash
 from loadsight.llm.common import new_folder, read_documents, stored
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``kept``; a null id matches a null id."""
-    chosen = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(chosen, docs.doc_id.eqNullSafe(chosen.kept_id), "left_semi")
-
-
 def _measured(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` renewed after a change of the texts."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -31,16 +25,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _measured(quality.good_documents(docs))
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest id."""
-    index = exact.attach_index(spark, new_folder(spark, "digest-index"))
-    return _only(docs, exact.deduplicate(docs, index).where("kept"))
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Of documents with equal texts, keep the one with the smallest id, once.
+
+    ``index_dir`` holds the digests of earlier batches (default: a new index);
+    texts that they brought are dropped too.
+    """
+    index = exact.attach_index(spark, index_dir or new_folder(spark, "digest-index"))
+    kept = exact.deduplicate(docs, index).where("kept")
+    # Repeated ids may have other texts, so a row is known by both.
+    id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key")
+    keyed = docs.select("*", id_key, F.lower(F.hex(exact.text_digest(F.col("text")))).alias("text_sha256"))
+    keys = ["id_key", "text_sha256"]
+    return keyed.join(kept.select(id_key, "text_sha256"), keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = simhash.near_duplicates(docs).where(first).select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +66,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the stored documents of ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, index_dir: str | None = None) -> DataFrame:
+    """All stages over the stored documents of ``sf_dir``; ``index_dir`` keeps the digests of what was seen between runs."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        options = {"index_dir": index_dir} if stage is drop_exact_copies else {}
+        docs = stored(stage(spark, docs, sf_dir, **options), name.replace(" ", "-"))
     return docs
