@@ -32,6 +32,20 @@ def test_stages(spark, tmp_path):
     assert "hunter2" not in masked.text and "[assign]" in masked.text and masked.n_chars == len(masked.text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {1, 3, 7, None}
+    stages = {r.number: r for r in corpus_pipeline.report(spark, str(tmp_path)).collect()}
+    assert [(stages[i].documents_in, stages[i].documents_removed) for i in (1, 2, 3, 4)] == [(9, 3), (6, 1), (5, 1), (4, 0)]
+    assert stages[2].words_removed == 120 and stages[3].words_removed == 1001
+    index = str(tmp_path / "digests")
+    packed = corpus_pipeline.run(spark, str(tmp_path), index)
+    assert packed.count() == corpus_pipeline.run(spark, str(tmp_path), index).count() > 0  # a repeated run loses nothing
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_repeated_and_null_ids_keep_one_row_of_each_text(spark, tmp_path):
+    rows = [(1, words(1)), (1, words(1)), (1, words(2)), (None, words(3)), (None, words(3)), (2, words(3))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, words(1)), (1, words(2)), (2, words(3))])
