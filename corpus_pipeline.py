@@ -8,11 +8,13 @@ read and not a stage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.llm import exact, packing, quality, secret_scan, simhash
-from loadsight.llm.common import new_folder, read_documents, stored
+from loadsight.llm.common import WORD, new_folder, read_documents, stored
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -66,10 +68,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, index_dir: str | None = None) -> DataFrame:
-    """All stages over the stored documents of ``sf_dir``; ``index_dir`` keeps the digests of what was seen between runs."""
+def _kept_by_stage(spark: SparkSession, sf_dir: str, index_dir: str | None = None) -> Iterator[tuple[str, DataFrame]]:
+    """The documents that each stage returns, as written to the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         options = {"index_dir": index_dir} if stage is drop_exact_copies else {}
         docs = stored(stage(spark, docs, sf_dir, **options), name.replace(" ", "-"))
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str, index_dir: str | None = None) -> DataFrame:
+    """All stages over the stored documents of ``sf_dir``; ``index_dir`` keeps the digests of what was seen between runs."""
+    for _, docs in _kept_by_stage(spark, sf_dir, index_dir):
+        pass
     return docs
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source and stage: how many documents and words the stage was given, and how many of them it removed."""
+    def sizes(docs: DataFrame, number: int, stage: str) -> DataFrame:
+        words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+        return docs.groupBy("source").agg(F.count("*").alias("documents"), F.sum(words).alias("words")).withColumns(
+            {"number": F.lit(number), "stage": F.lit(stage)})
+
+    kept = sizes(read_documents(spark, sf_dir), 0, "")
+    for number, (name, docs) in enumerate(_kept_by_stage(spark, sf_dir), 1):
+        if "text" in docs.columns:  # the last stage returns tokens
+            kept = kept.unionByName(sizes(docs, number, name))
+    kept = stored(kept, "stage-sizes")
+    given = kept.select(F.col("source").alias("given_to"), (F.col("number") + 1).alias("next"), F.col("documents").alias("documents_in"),
+                        F.col("words").alias("words_in"))
+    stages = kept.where("number > 0").select("number", "stage").distinct()
+    left = kept.select("source", F.col("number").alias("at"), "documents", "words")
+    return (given.join(stages, F.col("next") == F.col("number"))
+            .join(left, F.col("given_to").eqNullSafe(F.col("source")) & (F.col("at") == F.col("next")), "left")
+            .select(F.col("given_to").alias("source"), "number", "stage", "documents_in", "words_in",
+                    (F.col("documents_in") - F.coalesce("documents", F.lit(0))).alias("documents_removed"),
+                    (F.col("words_in") - F.coalesce("words", F.lit(0))).alias("words_removed")))

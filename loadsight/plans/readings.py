@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadsight.operators import drift, features, readings, splits
 from loadsight.session import use_utc, work_root
 from loadsight.sources import landing
-from loadsight.sources.tables import read_table
+from loadsight.sources.tables import read_table, table_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,8 +64,10 @@ SELECT area_id, region, Date, Hr_End, Dry_Bulb, Dew_Point, System_Load FROM ({CL
 """
 
 
-def clean_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean training rows from raw readings (the per-area audit is ``cleaning_audit``)."""
+def clean_load_history(spark: SparkSession, tables_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Clean training rows from raw readings; the audit of each area is written to ``audit_dir`` if one is given."""
+    if audit_dir is not None:
+        cleaning_audit(spark, tables_dir).write.parquet(audit_dir)
     return _clean(spark, tables_dir, extra=())
 
 
@@ -321,8 +323,14 @@ FROM t WHERE n - n_test - n_val > 0
 """
 
 
-def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each clean row with its ordinal in time and its split (train/val/test)."""
+def chronological_split(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Each clean row with its ordinal in time and its split (train/val/test).
+
+    Areas too small to split have no rows; they are written to ``rejects_dir``
+    with their number of rows and the reason, if one is given.
+    """
+    if rejects_dir is not None:
+        splits.rejected_areas(_clean(spark, tables_dir)).write.parquet(rejects_dir)
     return _split(spark, tables_dir).select("area_id", "ordinal", "Date", "Hr_End", "System_Load", "split")
 
 
@@ -513,9 +521,11 @@ def ingest_load_history(spark: SparkSession, tables_dir: str, landing_dir: str |
 
     Without ``landing_dir`` the landing area is a folder per table folder in
     the shared work folder, so a second run over the same files reports them
-    all as skipped.
+    all as skipped. Files that lack a required column are reported as rejected
+    and not landed; if none has it, the job fails.
     """
     target = landing_dir or f"{work_root(spark)}/landing/{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
-    # The declared schema would fill a missing column with nulls, so the stored files' own columns are checked.
-    landing.require_columns(spark.read.parquet(f"{tables_dir.rstrip('/')}/load_readings.parquet").columns)
-    return landing.ingest_load_history(_raw(spark, tables_dir), target)
+    path = table_path(tables_dir, "load_readings")
+    landing.require_columns(spark.read.option("mergeSchema", "true").parquet(path).columns)
+    raw = _raw(spark, tables_dir)
+    return landing.ingest_load_history(raw, target, landing.incomplete_files(raw))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsight.operators.readings import ALLOWED_COLUMNS
-from loadsight.sources.tables import SCHEMAS, read_if_stored
+from loadsight.session import written_once
+from loadsight.sources.tables import SCHEMAS, read_if_stored, read_or_empty
 
 REQUIRED_COLUMNS = ALLOWED_COLUMNS
 
@@ -52,24 +53,39 @@ def landed_rows(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     return visible.select(*ALLOWED_COLUMNS, "area_id", "region", "source_file", "year")
 
 
-def ingest_load_history(raw: DataFrame, landing_dir: str) -> DataFrame:
-    """Land every file not yet in the manifest; report each file as 'landed' or 'skipped'.
+def incomplete_files(raw: DataFrame) -> DataFrame:
+    """The ``source_file`` values whose stored file lacks a required column.
 
-    Files with no rows cannot occur in a row table; a table missing a required
-    column fails as a whole before anything is written.
+    Read with the declared schema, such a column is null in every row. So only
+    files with a wholly null column have their own schema looked at.
+    """
+    spark = raw.sparkSession
+    filled = raw.groupBy(F.col("_metadata.file_path").alias("path")).agg(*[F.count(c).alias(c) for c in REQUIRED_COLUMNS])
+    suspects = filled.where(F.least(*REQUIRED_COLUMNS) == 0).select("path").collect()
+    lacking = [(x.path,) for x in suspects if not set(REQUIRED_COLUMNS) <= set(spark.read.parquet(x.path).columns)]
+    paths = spark.createDataFrame(lacking, "path string")
+    return (raw.select("source_file", F.col("_metadata.file_path").alias("path")).distinct()
+            .join(paths, "path", "left_semi").select("source_file").distinct())
+
+
+def ingest_load_history(raw: DataFrame, landing_dir: str, rejected: DataFrame | None = None) -> DataFrame:
+    """Land every file not yet in the manifest; report each file as 'landed', 'skipped' or 'rejected'.
+
+    ``rejected`` names the files (``source_file``) that must not be landed. Files
+    with no rows cannot occur in a row table.
     """
     spark = raw.sparkSession
     report = file_report(raw)
-    manifest = read_if_stored(spark, f"{landing_dir}/manifest")
-    seen = (manifest.select("source_file", F.lit(True).alias("_seen")) if manifest is not None
-            else spark.createDataFrame([], "source_file string, _seen boolean"))
-    new_files = report.join(seen, "source_file", "left_anti")
+    manifest = read_or_empty(spark, f"{landing_dir}/manifest", "source_file string")
+    bad = spark.createDataFrame([], "source_file string") if rejected is None else rejected
+    known = written_once(manifest.select("source_file", F.lit("skipped").alias("known"))
+                         .union(bad.select("source_file", F.lit("rejected"))), "known-files")
+    new_files = report.join(known, "source_file", "left_anti")
     write_id = uuid.uuid4().hex
     landed = raw.join(new_files.select("source_file"), "source_file", "left_semi").select(
         *ALLOWED_COLUMNS, "area_id", "region", "source_file", F.year("Date").alias("year"),
         F.lit(write_id).alias("write_id"))
     landed.write.mode("append").partitionBy("year").parquet(f"{landing_dir}/data")
     new_files.withColumn("write_id", F.lit(write_id)).write.mode("append").parquet(f"{landing_dir}/manifest")
-    return (report.join(seen, "source_file", "left")
-            .select("source_file", "area_id", "year", "rows", "null_cells",
-                    F.when(F.col("_seen"), F.lit("skipped")).otherwise(F.lit("landed")).alias("status")))
+    return report.join(known, "source_file", "left").select(
+        "source_file", "area_id", "year", "rows", "null_cells", F.coalesce("known", F.lit("landed")).alias("status"))
