@@ -155,8 +155,9 @@ def _write_logs(leaves: DataFrame, folder: str) -> list[DataFrame]:
     spark, logs = leaves.sparkSession, []
     while not logs or not leaves.isEmpty():
         path = f"{folder}/log-{len(logs)}"
-        (leaves.withColumn("block", F.expr(f"at div {BLOCK}")).groupBy("tree", "block").applyInArrow(_build_block, LOG)
-         .write.parquet(path))
+        # Dealt by block even where the rows already lie by tree, so that a large tree takes many tasks.
+        (leaves.withColumn("block", F.expr(f"at div {BLOCK}")).repartition("tree", "block").groupBy("tree", "block")
+         .applyInArrow(_build_block, LOG).write.parquet(path))
         logs.append(spark.read.schema(LOG).parquet(path))
         leaves = logs[-1].where(F.col("n") > BLOCK).select(
             "tree", F.col("block").alias("at"), _last_node().alias("digest"), F.ceil(F.col("n") / BLOCK).alias("n"))
@@ -201,7 +202,8 @@ def write_manifest(docs: DataFrame, folder: str, columns: Sequence[str], id_colu
     placed = running_totals(rows, ["tree"], ["id", "digest", "copy"], {"ordinal": F.lit(1)})
     placed.select("tree", _key("id").alias("id"), "digest", (F.col("ordinal") - 1).alias("at")).write.parquet(f"{folder}/leaves")
     leaves = spark.read.parquet(f"{folder}/leaves")
-    logs = _write_logs(leaves.join(leaves.groupBy("tree").agg(F.count("*").alias("n")), "tree"), folder)
+    sizes = stored(leaves.groupBy("tree").agg(F.count("*").alias("n")), "tree-sizes")
+    logs = _write_logs(leaves.join(sizes, "tree"), folder)
 
     subroots = running_totals(_roots(logs).withColumn("all", F.lit("all")), ["all"], ["tree", "digest"], {"ordinal": F.lit(1)})
     subroots = stored(subroots.select("tree", "digest", (F.col("ordinal") - 1).alias("at")), "subroots")
