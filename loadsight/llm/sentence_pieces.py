@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from functools import cache, cached_property
 from heapq import heappop, heappush
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ from loadsight.llm.common import ragged_range, read_documents, slices
 
 SPACE_MARK = "▁"  # stands for a space in pieces
 NO_RANK = np.int64(1) << 40
-CACHED_WORDS = 200_000
 LONG_WORD = 100  # letters from which a word's rounds visit only the places that change
 
 
@@ -64,7 +64,8 @@ class PieceModel:
         own, uses = np.full(count, -1, np.int64), np.bincount(np.unique(np.stack([ranks, merged]), axis=1)[0])
         own[merged] = ranks
         self.at_once = (first_use > own) & (uses[own] == 1)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.decimals = np.array([f"{i} " for i in range(count)], "S")
+        self.decimal_sizes = np.char.str_len(self.decimals)
 
     def _pairs_at(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of each pair of neighbours."""
@@ -76,7 +77,7 @@ class PieceModel:
     def _by_pair(self) -> dict[int, tuple[int, int]]:
         return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
 
-    def merge_long(self, words: list[str]) -> list[np.ndarray]:
+    def merge_long(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same as ``merge`` for words of many letters, such as texts without spaces.
 
         Scanning such a word again for every merge would take time by the square
@@ -157,10 +158,10 @@ class PieceModel:
             before[after[places[followed]]] = places[followed]
             wait(np.unique(np.r_[before[places], places]))
         owner = np.repeat(np.arange(len(words)), lengths)[alive]
-        return np.split(*self._with_bytes(symbols[alive], owner, len(words)))
+        return self._with_bytes(symbols[alive], owner, len(words))
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each of ``words``.
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row, and where those of each word but the first start.
 
         In each round every word merges the pair that ranks first in it, at
         its leftmost place or at all its places where that is the same; words
@@ -171,36 +172,37 @@ class PieceModel:
         symbols = self.letter[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
         owner = np.repeat(np.arange(len(words)), lengths)
         done_symbols, done_owner = [], []
+        rank, merged = np.full(len(symbols), NO_RANK), np.zeros(len(symbols), np.int64)
+        changed = np.arange(len(symbols))
         while len(symbols):
-            pair = np.full(len(symbols), -1, np.int64)
-            pair[:-1] = np.where(owner[:-1] == owner[1:], symbols[:-1] << 21 | symbols[1:], -1)
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            rank = np.where(self.pairs[at] == pair, self.ranks[at], NO_RANK)
+            # Only pairs that hold a new symbol have a new rank; the last symbol of a word starts no pair.
+            inner = changed[changed < len(symbols) - 1]
+            inner = inner[owner[inner] == owner[inner + 1]]
+            rank[changed] = NO_RANK
+            rank[inner], merged[inner] = self._pairs_at(symbols[inner], symbols[inner + 1])
             starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             sizes = np.diff(np.r_[starts, len(symbols)])
             best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
             chosen = np.flatnonzero((rank == best) & (best < NO_RANK))
-            result = self.merged[at[chosen]]
             first = np.r_[True, owner[chosen][1:] != owner[chosen][:-1]][:len(chosen)]
             # In a run of overlapping places, every other one counts from the left.
             run_start = np.r_[True, np.diff(chosen) != 1][:len(chosen)]
             offset = np.arange(len(chosen)) - np.maximum.accumulate(np.where(run_start, np.arange(len(chosen)), 0))
-            take = first | (self.at_once[result] & (offset % 2 == 0))
-            chosen, result = chosen[take], result[take]
-            symbols[chosen] = result
-            stays = np.ones(len(symbols), bool)
-            stays[chosen + 1] = False
+            chosen = chosen[first | (self.at_once[merged[chosen]] & (offset % 2 == 0))]
+            symbols[chosen] = merged[chosen]
             finished = best == NO_RANK
             done_symbols.append(symbols[finished])
             done_owner.append(owner[finished])
-            stays &= ~finished
-            symbols, owner = symbols[stays], owner[stays]
-        if not done_owner:
-            return [np.zeros(0, np.int32) for _ in words]
+            stays = ~finished
+            stays[chosen + 1] = False
+            new = np.zeros(len(symbols), bool)
+            new[chosen] = new[np.maximum(chosen - 1, 0)] = True
+            symbols, owner, rank, merged = symbols[stays], owner[stays], rank[stays], merged[stays]
+            changed = np.flatnonzero(new[stays])
         owner = np.concatenate(done_owner)
         order = np.argsort(owner, kind="stable")
         symbols, owner = np.concatenate(done_symbols)[order], owner[order]
-        return np.split(*self._with_bytes(symbols, owner, len(words)))
+        return self._with_bytes(symbols, owner, len(words))
 
     def _with_bytes(self, symbols: np.ndarray, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         """Replace letters without a piece by the ids of their UTF-8 bytes; also where each word but the first starts."""
@@ -216,30 +218,38 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """For each text its ids with the end id: as 32-bit integers, and as decimal numbers joined by spaces."""
-        split, wanted = [], set()
+        split: list[list[str]] = []
         for text in texts:
             marked = (text or "").replace(" ", SPACE_MARK)
             words = marked.split(SPACE_MARK) if marked else []
             if "" in words:  # the first mark of a word is left out of its key
                 words = [x[1:] for x in re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*", SPACE_MARK + marked)]
             split.append(words)
-            wanted.update(words)
-        if len(self.known) + len(wanted) > CACHED_WORDS:
-            self.known.clear()
-        new = [x for x in wanted if x not in self.known]
-        for merge, group in ((self.merge, [x for x in new if len(x) < LONG_WORD]),
-                             (self.merge_long, [x for x in new if len(x) >= LONG_WORD])):
-            for word, ids in zip(group, merge([SPACE_MARK + x for x in group]) if group else ()):
-                self.known[word] = ids.tobytes(), "".join(f"{i} " for i in ids.tolist()).encode()
-        end = np.array([self.end_id], np.int32).tobytes(), str(self.end_id).encode()
-        out = []
-        for words in split:
-            found = [self.known[x] for x in words]
-            out.append((b"".join([x for x, _ in found]) + end[0], b"".join([x for _, x in found]) + end[1]))
-        for word in new:
-            if len(word) >= LONG_WORD:  # rarely seen again, and large
-                self.known.pop(word)
-        return out
+        distinct = dict.fromkeys(chain.from_iterable(split))
+        groups = [x for x in distinct if len(x) < LONG_WORD], [x for x in distinct if len(x) >= LONG_WORD]
+        found, sizes = [np.array([self.end_id], np.int32)], [np.ones(1, np.int64)]
+        for merge, group in zip((self.merge, self.merge_long), groups):
+            if group:
+                ids, cuts = merge([SPACE_MARK + x for x in group])
+                found.append(ids)
+                sizes.append(np.diff(np.r_[0, cuts, len(ids)]))
+        # Each text is a row of word numbers; the end id is word 0.
+        number = dict(zip(chain(*groups), count(1)))
+        counts = np.array([len(x) for x in split], np.int64)
+        ends = np.cumsum(counts + 1)
+        words = np.zeros(int(ends[-1]) if len(ends) else 0, np.int64)
+        inside = np.ones(len(words), bool)
+        inside[ends - 1] = False
+        words[inside] = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        size = np.concatenate(sizes)
+        ids = np.concatenate(found)[ragged_range((np.cumsum(size) - size)[words], size[words])]
+        id_ends = np.cumsum(size[words])[ends - 1]
+
+        letters = self.decimals[ids].view(np.uint8)
+        letter_ends = np.cumsum(self.decimal_sizes[ids])[id_ends - 1]
+        packed, spelled = ids.tobytes(), letters[letters != 0].tobytes()
+        return [(packed[4 * a:4 * b], spelled[x:y - 1]) for a, b, x, y in zip(
+            [0, *id_ends[:-1].tolist()], id_ends.tolist(), [0, *letter_ends[:-1].tolist()], letter_ends.tolist())]
 
 
 @cache
