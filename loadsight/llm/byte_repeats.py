@@ -15,22 +15,29 @@ PACKED = 7  # symbols of nine bits in one sorting key
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Rotations of ``symbols`` sorted by their first ``depth`` symbols or more, by prefix doubling."""
+    """Rotations of ``symbols`` sorted by their first ``depth`` symbols or more, by prefix doubling.
+
+    Only rotations that are still tied are sorted again.
+    """
     size = len(symbols)
     key = np.zeros(size, np.int64)
     for i in range(PACKED):
         key = key << 9 | np.roll(symbols, -i)
-    reach = PACKED
-    while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        new = np.r_[False, ordered[1:] != ordered[:-1]]
-        if reach >= depth or new.sum() == size - 1:
-            return order
-        rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(new)
-        key = rank * size + np.roll(rank, -reach)
+    order = np.argsort(key, kind="stable")
+    first = np.r_[True, np.diff(key[order]) != 0]  # of the rotations that are equal so far
+    rank, reach = np.empty(size, np.int64), PACKED
+    while reach < depth:
+        tied = np.flatnonzero(~first | ~np.r_[first[1:], True])
+        if not len(tied):
+            break
+        rank[order] = np.maximum.accumulate(np.where(first, np.arange(size), 0))
+        rows = order[tied]
+        key = rank[rows] * size + rank[(rows + reach) % size]
+        by_key = np.argsort(key, kind="stable")
+        order[tied] = rows[by_key]
+        first[tied] = np.r_[True, np.diff(key[by_key]) != 0]
         reach *= 2
+    return order
 
 
 def long_prefixes(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
