@@ -1,8 +1,8 @@
 """Data drift between the training period and recent readings: PSI and two-sample KS.
 
-Both statistics are computed from per-bin or per-value counts (aggregations
-with map-side combining) and a distributed running sum; no area's values are
-gathered in one task.
+Both statistics work on one table that counts each value on either side. It is
+made in a single aggregation, combined before its shuffle, and then ranked by
+a distributed running sum; no area's values are gathered in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadsight.operators.ordering import exact_quantiles, running_totals
 from loadsight.session import written_once
 
+KEYS = ["area_id", "feature"]
 DRIFT_FEATURES = ["Dry_Bulb", "Dew_Point", "System_Load"]
 RECENT_DAYS = 30
 RECENT_FORECAST_DAYS = 7
@@ -25,30 +26,32 @@ EMPTY_BIN_SHARE = 0.0001
 DECILES = {f"e{i}": i / 10 for i in range(1, 10)}
 
 
-def _long(rows: DataFrame) -> DataFrame:
-    return rows.select("area_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in DRIFT_FEATURES]))
-        .alias("f")).select("area_id", "f.feature", "f.x")
+def _value_counts(values: DataFrame) -> DataFrame:
+    """How often each value of an area and feature occurs on either side (``r``: reference, ``c``: current)."""
+    return written_once(values.where("reference OR current").groupBy(*KEYS, "x").agg(
+        F.count_if("reference").alias("r"), F.count_if("current").alias("c")), "value-counts")
 
 
-def reference_and_current(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reference = train rows; current = rows in each area's last 30 days of clean data.
+def reference_and_current(split_rows: DataFrame) -> DataFrame:
+    """Value counts of train rows (reference) and of each area's last 30 days of clean data (current).
 
-    Both as long tables (area_id, feature, x).
+    One row per area, feature and value, with the counts ``r`` and ``c``: all that ``psi`` and ``ks`` need.
     """
-    last = written_once(split_rows.groupBy("area_id").agg(F.max("Date").alias("_last")), "last-days")
-    recent = (split_rows.join(last, "area_id")
-              .where(F.col("Date") > F.date_sub(F.col("_last"), RECENT_DAYS)))
-    return _long(split_rows.where(F.col("split") == "train")), _long(recent)
-
-
-def earlier_and_latest(values: DataFrame, days: int = RECENT_FORECAST_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Split dated values (area_id, feature, Date, x) at each area's and feature's last ``days`` days."""
-    keys = ["area_id", "feature"]
-    last = written_once(values.groupBy(*keys).agg(F.max("Date").alias("_last")), "last-days")
-    dated = values.join(last, keys)
+    rows = written_once(split_rows.select("area_id", "Date", (F.col("split") == "train").alias("reference"),
+                                          *DRIFT_FEATURES), "split-readings")
+    last = written_once(rows.groupBy("area_id").agg(F.max("Date").alias("_last")), "last-days")
+    value = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
+                                for c in DRIFT_FEATURES]))
+    recent = F.col("Date") > F.date_sub(F.col("_last"), RECENT_DAYS)
+    return _value_counts(rows.join(last, "area_id").select("area_id", "reference", recent.alias("current"), value.alias("f"))
+                         .select("area_id", "f.*", "reference", "current"))
+
+
+def earlier_and_latest(values: DataFrame, days: int = RECENT_FORECAST_DAYS) -> DataFrame:
+    """Value counts of dated values (area_id, feature, Date, x): each one's last ``days`` days (``c``), and all before (``r``)."""
+    last = written_once(values.groupBy(*KEYS).agg(F.max("Date").alias("_last")), "last-days")
     recent = F.col("Date") > F.date_sub(F.col("_last"), days)
-    return dated.where(~recent).select(*keys, "x"), dated.where(recent).select(*keys, "x")
+    return _value_counts(values.join(last, KEYS).select(*KEYS, "x", (~recent).alias("reference"), recent.alias("current")))
 
 
 # Windows of up to about this many rows get exact quantiles; in larger ones ranks are off by less than 0.1 % of the rows.
@@ -96,44 +99,30 @@ def window_shift(days: DataFrame, reference: tuple[dt.date, dt.date] | None = No
     return both.fillna(0, ["n_ref", "n_cur"]).withColumn("mean_shift", F.col("mean_cur") - F.col("mean_ref"))
 
 
-def psi(ref: DataFrame, cur: DataFrame) -> DataFrame:
-    """PSI over ten bins cut at the reference deciles; drifted when above 0.2."""
-    keys = ["area_id", "feature"]
-    edges = written_once(exact_quantiles(ref, keys, "x", DECILES).select(
-        *keys, F.array(*[F.col(k) for k in DECILES]).alias("_edges")), "bin-edges")
-    both = (ref.withColumn("_side", F.lit("r")).unionByName(cur.withColumn("_side", F.lit("c")))
-            .join(edges, keys))
-    binned = both.withColumn("bin", F.size(F.filter("_edges", lambda e: e < F.col("x"))) + 1)
-    counts = binned.groupBy(*keys).pivot("_side", ["r", "c"]).agg(F.count(F.lit(1)))
-    per_bin = binned.groupBy(*keys, "bin").pivot("_side", ["r", "c"]).agg(F.count(F.lit(1)))
-    grid = edges.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
-    totals = counts.select(*keys, F.col("r").alias("n_r"), F.col("c").alias("n_c"))
-    shares = (grid.join(per_bin, [*keys, "bin"], "left").join(totals, keys)
-              .select(*keys, "bin",
-                      (F.coalesce(F.col("r"), F.lit(0)) / F.col("n_r")).alias("rb"),
-                      (F.coalesce(F.col("c"), F.lit(0)) / F.col("n_c")).alias("cb")))
-    shares = (shares.withColumn("rb", F.when(F.col("rb") == 0, F.lit(EMPTY_BIN_SHARE)).otherwise(F.col("rb")))
-              .withColumn("cb", F.when(F.col("cb") == 0, F.lit(EMPTY_BIN_SHARE)).otherwise(F.col("cb"))))
-    out = shares.groupBy(*keys).agg(F.sum((F.col("cb") - F.col("rb")) * F.log(F.col("cb") / F.col("rb")))
-                                    .alias("psi"))
-    return out.select(*keys, "psi", (F.col("psi") > PSI_DRIFT_THRESHOLD).alias("drifted"))
-
-
-def ks(ref: DataFrame, cur: DataFrame) -> DataFrame:
+def psi(counts: DataFrame) -> DataFrame:
+    """PSI over ten bins cut at the reference deciles; drifted when above 0.2. Null without current values."""
+    edges = written_once(exact_quantiles(counts, KEYS, "x", DECILES, copies=F.col("r")).select(
+        *KEYS, F.array(*DECILES).alias("_edges")), "bin-edges")
+    edge_count = F.size(F.filter("_edges", lambda e: e < F.col("x")))
+    bins = counts.join(edges, KEYS).groupBy(*KEYS, edge_count.alias("bin")).agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
+
+    def share(side: str) -> Column:
+        whole = F.sum(side).over(Window.partitionBy(*KEYS))  # at most ten rows
+        return F.when(whole > 0, F.when(F.col(side) == 0, EMPTY_BIN_SHARE).otherwise(F.col(side) / whole))
+
+    # A bin that is empty on both sides adds nothing, so it needs no row.
+    shares = bins.select(*KEYS, share("r").alias("rb"), share("c").alias("cb"))
+    return shares.groupBy(*KEYS).agg(
+        F.sum((F.col("cb") - F.col("rb")) * F.log(F.col("cb") / F.col("rb"))).alias("psi")).withColumn(
+        "drifted", F.col("psi") > PSI_DRIFT_THRESHOLD)
+
+
+def ks(counts: DataFrame) -> DataFrame:
     """Largest gap between the two empirical CDFs over all observed values."""
-    keys = ["area_id", "feature"]
-    values = (ref.select(*keys, "x", F.lit(1).alias("r"), F.lit(0).alias("c"))
-              .unionByName(cur.select(*keys, "x", F.lit(0).alias("r"), F.lit(1).alias("c")))
-              .where(F.col("x").isNotNull())
-              .groupBy(*keys, "x").agg(F.sum("r").alias("r"), F.sum("c").alias("c")))
-    cum = running_totals(values, keys, ["x"], {"cr": F.col("r"), "cc": F.col("c")})
-    # The last running sums of a group are its totals; no second pass over the input.
-    totals = cum.groupBy(*keys).agg(F.max("cr").alias("n_ref"), F.max("cc").alias("n_cur"))
-    gaps = cum.join(totals, keys).select(
-        *keys, "n_ref", "n_cur", F.abs(F.col("cr") / F.col("n_ref") - F.col("cc") / F.col("n_cur")).alias("gap"))
-    return (gaps.groupBy(*keys).agg(F.first("n_ref").cast("long").alias("n_ref"),
-                                    F.first("n_cur").cast("long").alias("n_cur"), F.max("gap").alias("ks"))
-            .where((F.col("n_ref") > 0) & (F.col("n_cur") > 0)))
+    reached = running_totals(counts.where(F.col("x").isNotNull()), KEYS, ["x"], {"r": F.col("r"), "c": F.col("c")},
+                             with_whole=True).where("r_whole > 0 AND c_whole > 0")
+    gap = F.abs(F.col("r") / F.col("r_whole") - F.col("c") / F.col("c_whole"))
+    return reached.groupBy(*KEYS, F.col("r_whole").alias("n_ref"), F.col("c_whole").alias("n_cur")).agg(F.max(gap).alias("ks"))
 
 
 def area_verdicts(areas: DataFrame, psi_rows: DataFrame) -> DataFrame:

@@ -156,11 +156,9 @@ def error_quantiles_approx(rows: DataFrame, areas: DataFrame, accuracy: int = 10
 def error_ecdf(rows: DataFrame) -> DataFrame:
     """Per area: sorted |error| with its position i and cumulative share i/n."""
     vals = rows.select("area_id", "abs_error_mw")
-    ranked = running_totals(vals, ["area_id"], ["abs_error_mw"], {"i": F.lit(1)})
-    n = ranked.groupBy("area_id").agg(F.max("i").alias("_n"))
-    return (ranked.join(n, "area_id")
-            .select("area_id", F.col("i").cast("long").alias("i"), "abs_error_mw",
-                    (F.col("i") / F.col("_n")).alias("cum_share")))
+    ranked = running_totals(vals, ["area_id"], ["abs_error_mw"], {"i": F.lit(1)}, with_whole=True)
+    return ranked.select("area_id", F.col("i").cast("long").alias("i"), "abs_error_mw",
+                         (F.col("i") / F.col("i_whole")).alias("cum_share"))
 
 
 def error_histogram(rows: DataFrame, bins: int = 50) -> DataFrame:

@@ -130,9 +130,9 @@ def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     seven forecast days with all earlier ones.
     """
     t = _t(spark, tables_dir)
-    earlier, latest = drift.earlier_and_latest(written_once(_forecast_values(t), "forecast-values"))
-    reference, current = drift.reference_and_current(reading_jobs._split(spark, tables_dir))
-    return drift.area_verdicts(t.areas, drift.psi(reference.unionByName(earlier), current.unionByName(latest)))
+    predictions = drift.earlier_and_latest(written_once(_forecast_values(t), "forecast-values"))
+    read = drift.reference_and_current(reading_jobs._split(spark, tables_dir))
+    return drift.area_verdicts(t.areas, drift.psi(read.unionByName(predictions)))
 
 
 # Counts, means and variances of ``prediction_shift`` with its default windows.

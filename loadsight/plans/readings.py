@@ -495,14 +495,12 @@ FROM cum GROUP BY area_id, feature HAVING any_value(n_ref) > 0 AND any_value(n_c
 
 def drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population stability index per area and feature: last 30 days against training rows."""
-    ref, cur = drift.reference_and_current(_split(spark, tables_dir))
-    return drift.psi(ref, cur)
+    return drift.psi(drift.reference_and_current(_split(spark, tables_dir)))
 
 
 def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic per area and feature: last 30 days against training rows."""
-    ref, cur = drift.reference_and_current(_split(spark, tables_dir))
-    return drift.ks(ref, cur)
+    return drift.ks(drift.reference_and_current(_split(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- landing

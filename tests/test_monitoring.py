@@ -52,10 +52,12 @@ def test_verdict_of_shifted_steady_and_new_areas(spark):
     rows += [(2, drift.PREDICTION, day, 5.0) for day in days]
     rows += [(3, drift.PREDICTION, DAY, 5.0)]
     values = spark.createDataFrame(rows, "area_id long, feature string, Date date, x double")
-    earlier, latest = drift.earlier_and_latest(values)
-    assert latest.where("area_id = 1").count() == 7 and earlier.where("area_id = 3").count() == 0
+    counts = drift.earlier_and_latest(values)
+    sides = {r["area_id"]: (r["earlier"], r["latest"])
+             for r in counts.groupBy("area_id").agg(F.sum("r").alias("earlier"), F.sum("c").alias("latest")).collect()}
+    assert sides == {1: (53, 7), 2: (53, 7), 3: (0, 1)}
     areas = spark.createDataFrame([(1,), (2,), (3,), (4,)], "area_id long")
-    found = {r["area_id"]: r for r in drift.area_verdicts(areas, drift.psi(earlier, latest)).collect()}
+    found = {r["area_id"]: r for r in drift.area_verdicts(areas, drift.psi(counts)).collect()}
     assert [found[i]["prediction_drift"] for i in (1, 2, 3, 4)] == [True, False, False, False]
     assert found[2]["prediction_psi"] == 0.0 and found[3]["prediction_psi"] is None
     assert (found[4]["drifted_features"], found[4]["drift_share"], found[4]["data_drift"]) == (0, None, False)

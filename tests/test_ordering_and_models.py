@@ -46,6 +46,25 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[g]["n"] == len(part)
 
 
+def test_quantiles_of_counted_values_match_those_of_their_rows(spark):
+    counted = spark.createDataFrame([("a", 1.0, 3), ("a", 2.5, 0), ("a", 4.0, 5), ("a", 9.0, 1), ("b", 7.0, 2), ("c", 1.0, 0)],
+                                    "g string, x double, k long")
+    qs = {"p10": 0.1, "p40": 0.4, "p50": 0.5, "p95": 0.95}
+    got = {r["g"]: r for r in exact_quantiles(counted, ["g"], "x", qs, copies=F.col("k")).collect()}
+    rows = {"a": [1.0] * 3 + [4.0] * 5 + [9.0], "b": [7.0] * 2}
+    assert set(got) == set(rows)
+    for g, values in rows.items():
+        assert got[g]["n"] == len(values)
+        assert np.allclose([got[g][name] for name in qs], np.quantile(values, list(qs.values())))
+
+
+def test_running_totals_carry_the_whole_group(spark):
+    got = running_totals(_skewed(spark), ["g"], ["x"], {"i": F.lit(1)}, partitions=7, with_whole=True)
+    ends = {r["g"]: (r["last"], r["least"], r["most"]) for r in got.groupBy("g").agg(
+        F.max("i").alias("last"), F.min("i_whole").alias("least"), F.max("i_whole").alias("most")).collect()}
+    assert ends == {1: (3000,) * 3, 2: (200,) * 3, 3: (1,) * 3, 4: (3,) * 3}
+
+
 def _train_matrix(spark):
     rows = readings._scaled(spark, tables_dir("sf0.01")).where(F.col("split") == "train").select(
         "area_id", "scaled", "label").toPandas()
