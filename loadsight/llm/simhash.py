@@ -183,7 +183,8 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     keys = prints.repartition(tasks, "fingerprint").mapInArrow(expand, "key long, fingerprint long")
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
-    dealt = (keys.join(shared, "key").withColumn("blocks", blocks)
+    # Spark takes the keys to be as few as the fingerprints and would send them to every executor, so the join is named.
+    dealt = (keys.hint("merge").join(shared, "key").withColumn("blocks", blocks)
              .withColumn("own", F.expr("pmod(xxhash64(fingerprint), blocks)").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint"))

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from loadsight.llm import simhash
 
@@ -67,6 +68,13 @@ def test_components_equal_all_pairs(spark, monkeypatch):
         assert found == brute_components(texts)
 
 
+def test_keys_are_never_sent_whole_to_every_task(spark, capsys):
+    # Each fingerprint has about a hundred keys, which Spark's estimate of their size does not count.
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    simhash.close_pairs(prints).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_long_texts_empty_tables_and_missing_ids(spark):
     schema = "doc_id long, text string"
     assert simhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
