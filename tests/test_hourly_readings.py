@@ -21,3 +21,10 @@ def test_latest_delivery_of_an_hour_is_averaged(spark):
     hourly = readings.latest_hourly_values(spark.createDataFrame(ROWS, SCHEMA), len(ROWS))
     assert sorted(hourly.collect()) == [(1, DAY, 1, "b", 3.5), (2, DAY, 1, "b", 4.0)]
     assert [(r.peak_hour, r.energy_mwh) for r in readings.daily_peak_history(hourly).orderBy("area_id").collect()] == [(1, 3.5), (1, 4.0)]
+
+
+def test_regional_load_keeps_few_readings_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(readings, "TASK_ROWS", 1)
+    hourly = readings.latest_hourly_values(spark.createDataFrame(ROWS, SCHEMA), 9)
+    assert hourly.rdd.getNumPartitions() == 9
+    assert [tuple(r) for r in readings.region_hourly_load(hourly).collect()] == [("b", DAY, 1, 2, 7.5, 3.75)]
