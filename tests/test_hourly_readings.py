@@ -28,3 +28,11 @@ def test_regional_load_keeps_few_readings_in_a_task(spark, monkeypatch):
     hourly = readings.latest_hourly_values(spark.createDataFrame(ROWS, SCHEMA), 9)
     assert hourly.rdd.getNumPartitions() == 9
     assert [tuple(r) for r in readings.region_hourly_load(hourly).collect()] == [("b", DAY, 1, 2, 7.5, 3.75)]
+
+
+def test_overview_counts_repeats_of_whole_rows_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(readings, "TASK_ROWS", 1)
+    nan = float("nan")
+    rows = [*ROWS[:2], ROWS[0], (3, None, None, None, None, nan), (3, None, None, None, None, nan), (None, DAY, 1, "a", FIRST, 1.0)]
+    found = readings.readings_overview(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(found.collect()) == [(1, 3, 6, DAY, DAY, 1), (3, 2, 6, None, None, 1)]
