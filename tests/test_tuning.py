@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadsight.operators import trees
 from loadsight.operators.trees import TreeSpec
-from loadsight.plans import tuning
+from loadsight.plans import training, tuning
 
 
 def test_each_side_of_a_split_keeps_the_minimum_leaf_size():
@@ -54,3 +54,14 @@ def test_search_picks_the_candidate_with_the_least_error_over_the_folds(spark):
 def test_candidates_are_distinct_and_the_same_each_time():
     tried = tuning.candidates(10)
     assert tried == tuning.candidates(10) and len({spec.name for _, spec, _ in tried}) == len({(f, s) for f, _, s in tried}) == 30
+
+
+def test_polynomial_search_gives_the_same_whatever_the_size_of_its_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(1, i, "train" if i <= 80 else "val", rng.normal(size=12).tolist(), float(rng.uniform(100, 200))) for i in range(1, 101)]
+    table = spark.createDataFrame(rows, "area_id long, ordinal long, split string, scaled array<double>, label double")
+    whole = training.polynomial_search(table).orderBy("candidate").toPandas()
+    monkeypatch.setattr(training, "BLOCK_ROWS", 7)
+    cut = training.polynomial_search(table).orderBy("candidate").toPandas()
+    assert len(whole) == training.TUNING_CANDIDATES and np.allclose(whole["cv_mape"], cut["cv_mape"])
+    assert np.allclose(whole["val_mape"], cut["val_mape"])
