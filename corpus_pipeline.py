@@ -3,7 +3,8 @@
 Each stage takes the documents that the stage before it kept, and returns them
 with the same columns; the last one returns the packed pieces. Between stages
 the documents are written to the shared folder, so a lost executor costs a
-read and not a stage.
+read and not a stage. Stages join documents with verdicts by shuffle: both grow
+with the corpus, and a broadcast would gather one of them on the driver.
 """
 
 from __future__ import annotations
@@ -39,14 +40,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, index_d
     id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key")
     keyed = docs.select("*", id_key, F.lower(F.hex(exact.text_digest(F.col("text")))).alias("text_sha256"))
     keys = ["id_key", "text_sha256"]
-    return keyed.join(kept.select(id_key, "text_sha256"), keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    return keyed.hint("merge").join(kept.select(id_key, "text_sha256"), keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
     first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     kept = simhash.near_duplicates(docs).where(first).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
+    return docs.hint("merge").join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

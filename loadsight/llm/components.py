@@ -16,8 +16,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     second, the smaller ones do. Both keep the components as they are, and the
     links end as stars around each smallest id, after a number of passes that
     grows with the logarithm of the longest chain. Minima are combined before
-    the shuffle, so a node with many links does no harm. An empty table gives
-    an empty result.
+    the shuffle, so a node with many links does no harm. Links are joined by
+    shuffle, however few Spark takes them to be: broadcasts of many passes would
+    add up in the driver. An empty table gives an empty result.
     """
     edges = stored(_downward(links), "links")
     state = _state(edges)
@@ -42,10 +43,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).unionAll(
         edges.select(F.col("low").alias("u"), F.col("high").alias("v")))
     nearest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-    return both.where("v > u").join(nearest, "u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+    return both.where("v > u").hint("merge").join(nearest, "u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     nearest = edges.groupBy("high").agg(F.min("low").alias("m"))
-    moved = edges.join(nearest, "high").select(F.col("low").alias("high"), F.col("m").alias("low")).where("high != low")
+    moved = edges.hint("merge").join(nearest, "high").select(F.col("low").alias("high"), F.col("m").alias("low")).where("high != low")
     return moved.unionAll(nearest.select("high", F.col("m").alias("low"))).distinct()

@@ -62,9 +62,9 @@ def deduplicate(docs: DataFrame, index: str, id_column: str = "doc_id", text_col
     fresh = stored(groups.join(known.hint("merge"), "digest", "left_anti").select("digest", "first.id", F.lit(batch).alias("batch")),
                    "new-digests")
     fresh.repartition(buckets, "digest").write.insertInto(index)
-    verdicts = stored(groups.join(spark.table(index), "digest").select("digest", "keep_id", "group_size", "first.row", own.alias("added"))
+    verdicts = stored(groups.hint("merge").join(spark.table(index), "digest").select("digest", "keep_id", "group_size", "first.row", own.alias("added"))
                       .withColumnRenamed("row", "first_row"), "digest-verdicts")
-    return digests.join(verdicts, "digest").select(
+    return digests.hint("merge").join(verdicts, "digest").select(
         F.col("id").alias(id_column), "keep_id", "group_size",
         (F.col("added") & (F.col("row") == F.col("first_row"))).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 

@@ -115,7 +115,7 @@ def _judged(docs: DataFrame, id_column: str, text_column: str, host_column: str)
     same = (F.col("id").eqNullSafe(F.col("lost_id")) & F.col("host").eqNullSafe(F.col("lost_host"))
             & (F.col("text_key") == F.col("lost_key")))
     left = F.col("n_words") - F.col("n_common_words")
-    return (counted.drop("lines").join(lost, same, "left")
+    return (counted.drop("lines").hint("merge").join(lost, same, "left")
             .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
             .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_LEFT * F.col("n_words")) & (left >= MIN_WORDS)))
 
@@ -148,7 +148,7 @@ def good_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     own = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(common, _line_hash(x))), "\n")
     same = (docs[id_column].eqNullSafe(good["id"]) & docs[host_column].eqNullSafe(good["host"])
             & (F.xxhash64(F.coalesce(text, F.lit(""))) == good["text_key"]))
-    return docs.join(good, same).select(
+    return docs.hint("merge").join(good, same).select(
         *(F.when(F.size(common) > 0, own).otherwise(text).alias(c) if c == text_column else docs[c] for c in docs.columns))
 
 

@@ -236,11 +236,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                   .select(F.col(id_column).alias("id"), "fingerprint"), "fingerprints")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     roots = smallest_reachable(close_pairs(prints.select("fingerprint"), max_distance))
-    rooted = (prints.join(roots, prints.fingerprint == roots.node, "left")
+    # What is joined here grows with the documents, so no side is gathered on the driver to be broadcast.
+    rooted = (prints.hint("merge").join(roots, prints.fingerprint == roots.node, "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.select("fingerprint", "root").join(firsts, "root").select("fingerprint", "component_id")
-    return (rows.join(components, "fingerprint")
+    components = rooted.select("fingerprint", "root").hint("merge").join(firsts, "root").select("fingerprint", "component_id")
+    return (rows.hint("merge").join(components, "fingerprint")
             .select(F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))
 

@@ -43,6 +43,18 @@ def test_stages(spark, tmp_path):
         assert stage(spark, empty, str(tmp_path)).count() == 0
 
 
+def test_documents_and_verdicts_are_not_gathered_for_a_broadcast(spark, tmp_path, capsys):
+    rows = [(i, words(i % 7), "en", "s", 839) for i in range(20)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"), "docs")
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        capsys.readouterr()
+        stage(spark, docs, str(tmp_path)).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan
+        # The lines that are common on a host are few, and may be sent to all tasks.
+        assert plan.count("BroadcastHashJoin") <= 2 * (stage is corpus_pipeline.keep_good_documents)
+
+
 def test_repeated_and_null_ids_keep_one_row_of_each_text(spark, tmp_path):
     rows = [(1, words(1)), (1, words(1)), (1, words(2)), (None, words(3)), (None, words(3)), (2, words(3))]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
